@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studgrid.plans import mart
+from studgrid.model import ALL_TABLES, SOURCE_TABLES
+from studgrid.operators import constraints, dedup, impute, orphans, profile
+from studgrid.plans import catalog, mart
+from studgrid.plans import orphan_jobs
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources.store import TableStore
@@ -140,3 +143,178 @@ def part_child_edge_count(spark: SparkSession, base: str) -> DataFrame:
 def parts_with_element_colors(spark: SparkSession, base: str) -> DataFrame:
     parts, elements = _t(spark, base, "parts", "elements")
     return mart.parts_with_element_colors(parts, elements)
+
+
+# -- profiles, cleaning and checks ------------------------------------------
+def null_column_counts(spark: SparkSession, base: str) -> DataFrame:
+    return profile.null_column_counts(read_tables(spark, base, SOURCE_TABLES))
+
+
+def source_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.source_null_profile(read_tables(spark, base, SOURCE_TABLES))
+
+
+def source_table_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.source_table_profile(read_tables(spark, base, ALL_TABLES))
+
+
+def column_length_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.column_length_profile(read_tables(spark, base, ALL_TABLES))
+
+
+def part_material_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return profile.part_material_distribution(read_table(spark, base, "parts"))
+
+
+def impute_mean_numeric(spark: SparkSession, base: str) -> DataFrame:
+    return impute.impute_mean(read_table(spark, base, "colors"))
+
+
+def impute_mode_text(spark: SparkSession, base: str) -> DataFrame:
+    return impute.impute_mode(read_table(spark, base, "inventory_parts"))
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return constraints.check_not_null(read_tables(spark, base, SOURCE_TABLES))
+
+
+def check_max_length(spark: SparkSession, base: str) -> DataFrame:
+    return constraints.check_max_length(read_tables(spark, base, SOURCE_TABLES))
+
+
+def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
+    return constraints.check_primary_keys(read_tables(spark, base, SOURCE_TABLES))
+
+
+def check_composite_keys(spark: SparkSession, base: str) -> DataFrame:
+    return constraints.check_composite_keys(read_tables(spark, base, ("inventory_sets",)))
+
+
+def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    return constraints.check_foreign_keys(read_tables(spark, base, SOURCE_TABLES))
+
+
+def check_theme_parents(spark: SparkSession, base: str) -> DataFrame:
+    return constraints.check_theme_parents(read_table(spark, base, "themes"))
+
+
+def orphan_set_keys(spark: SparkSession, base: str) -> DataFrame:
+    inv, sets, figs = _t(spark, base, "inventories", "set_catalog", "minifigs")
+    return orphans.orphan_set_keys(inv, sets, figs)
+
+
+def orphan_cascade_after_drop(spark: SparkSession, base: str) -> DataFrame:
+    inv, sets, lines, nested = _t(spark, base, "inventories", "set_catalog", "inventory_parts", "inventory_sets")
+    return orphans.orphan_cascade(inv, orphans.surviving_inventories(inv, sets), lines, nested)
+
+
+def delete_orphan_inventories(spark: SparkSession, base: str) -> DataFrame:
+    inv, sets, lines, nested = _t(spark, base, "inventories", "set_catalog", "inventory_parts", "inventory_sets")
+    store = TableStore(spark, new_run_dir(spark, "orphan-drop"))
+    survivors = orphan_jobs.delete_orphan_inventories(store, inv, sets, lines, nested)
+    return survivors
+
+
+def orphan_near_miss_keys(spark: SparkSession, base: str) -> DataFrame:
+    names = ("parts", "set_catalog", "part_relationships", "elements", "inventory_parts", "inventories", "inventory_sets")
+    return orphans.orphan_near_misses(read_tables(spark, base, names))
+
+
+def inventory_parts_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    lines = read_table(spark, base, "inventory_parts")
+    return dedup.key_repeats(lines, ["inventory_id", "part_num", "color_id", "is_spare"])
+
+
+def inventory_parts_dedup(spark: SparkSession, base: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "dedup"))
+    store.write(dedup.drop_exact_copies(read_table(spark, base, "inventory_parts")), "inventory_parts", "create")
+    return store.read("inventory_parts")
+
+
+def report_log_compaction(spark: SparkSession, base: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "log"))
+    store.write(read_table(spark, base, "report_log"), "report_log", "create")
+    compacted = dedup.compact(store.read("report_log"), "log_id")
+    store.write(compacted, "report_log", "overwrite")
+    return store.read("report_log")
+
+
+# -- catalog analytics --------------------------------------------------------
+def latest_inventory_per_set(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.latest_inventory_per_set(read_table(spark, base, "inventories"))
+
+
+def set_piece_count_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.set_piece_count_reconciliation(*_t(spark, base, "set_catalog", "inventories", "inventory_parts"))
+
+
+def theme_set_summary(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.theme_set_summary(*_t(spark, base, "set_catalog", "themes"))
+
+
+def color_trend_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.color_trend_by_year(*_t(spark, base, "set_catalog", "inventories", "inventory_parts"))
+
+
+def top_parts_per_category(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return catalog.top_parts_per_category(*_t(spark, base, "parts", "inventory_parts"), k=k)
+
+
+def set_color_palette(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.set_color_palette(*_t(spark, base, "set_catalog", "inventories", "inventory_parts"))
+
+
+def color_usage_summary(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.color_usage_summary(*_t(spark, base, "colors", "inventory_parts"))
+
+
+def category_part_summary(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.category_part_summary(*_t(spark, base, "part_categories", "parts", "inventory_parts"))
+
+
+def element_inventory_color_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.element_inventory_color_gaps(*_t(spark, base, "parts", "elements", "inventory_parts"))
+
+
+def minifig_inventory_summary(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.minifig_inventory_summary(*_t(spark, base, "minifigs", "inventories", "inventory_parts"))
+
+
+def inventory_version_diff(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.inventory_version_diff(*_t(spark, base, "inventories", "inventory_parts"))
+
+
+def inventories_per_set(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.inventories_per_set(read_table(spark, base, "inventories"))
+
+
+def sets_per_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.sets_per_inventory(read_table(spark, base, "inventory_sets"))
+
+
+def rgb_code_check(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.rgb_code_check(read_table(spark, base, "colors"))
+
+
+def theme_name_repeats(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.theme_name_repeats(read_table(spark, base, "themes"))
+
+
+def quantity_outlier_lines(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.quantity_outlier_lines(read_table(spark, base, "inventory_parts"))
+
+
+def approx_distinct_parts_by_color(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.approx_distinct_parts_by_color(read_table(spark, base, "inventory_parts"))
+
+
+def approx_heavy_hitter_parts(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.approx_heavy_hitter_parts(read_table(spark, base, "inventory_parts"))
+
+
+def approx_quantity_percentiles_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.approx_quantity_percentiles_by_category(*_t(spark, base, "parts", "inventory_parts"))
+
+
+def sampled_inventory_lines(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return catalog.sample_lines(read_table(spark, base, "inventory_parts"), fraction, seed)
