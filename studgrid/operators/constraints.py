@@ -193,3 +193,63 @@ def retype_report(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
     return stats.select(
         F.lit(name).alias("table_name"), F.col("_rows").alias("n_rows"), F.inline(rows)
     ).select("table_name", "column_name", "n_rows", "n_converted", "n_failed")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the catalog's checks, generated from
+# the declared model.
+
+def _not_null_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {t}"
+        for t, c in required_columns()
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+def _max_length_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({n} AS INTEGER) AS max_allowed, "
+        f"count(*) FILTER (WHERE length(rtrim({c})) > {n}) AS n_over, "
+        f"CAST(max(length(rtrim({c}))) AS INTEGER) AS max_len FROM {t}"
+        for t, c, n in length_limits()
+    ]
+    return "SELECT * FROM (" + "\nUNION ALL ".join(parts) + ") WHERE n_over > 0"
+
+
+def _primary_keys_sql() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS n_rows "
+        f"FROM {t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+        for t, k in SINGLE_KEYS.items()
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+def _foreign_keys_sql() -> str:
+    parts = [
+        f"SELECT '{lk.relation}' AS relation, count(*) AS n_orphan_rows, "
+        f"count(DISTINCT c.{lk.child_column}) AS n_orphan_keys FROM {lk.child_table} c "
+        f"WHERE c.{lk.child_column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {lk.parent_table} p WHERE p.{lk.parent_column} = c.{lk.child_column})"
+        for lk in LINKS
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_MAX_LENGTH_SQL = _max_length_sql()
+CHECK_PRIMARY_KEYS_SQL = _primary_keys_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+CHECK_COMPOSITE_KEYS_SQL = """
+WITH d AS (SELECT inventory_id, set_num, quantity, count(*) AS n FROM inventory_sets GROUP BY ALL)
+SELECT inventory_id, set_num, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows
+FROM d GROUP BY inventory_id, set_num
+HAVING inventory_id IS NULL OR set_num IS NULL OR sum(n) > 1
+"""
+
+CHECK_THEME_PARENTS_SQL = """
+SELECT id, name, parent_id FROM themes t
+WHERE parent_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM themes p WHERE p.id = t.parent_id)
+"""

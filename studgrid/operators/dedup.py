@@ -45,3 +45,20 @@ def compact(df: DataFrame, key: str) -> DataFrame:
     if bad:
         raise ConflictingCopiesError(f"rows with {key}={bad[0][key]} differ")
     return df.dropDuplicates([key])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the catalog's repeated-row jobs.
+
+INVENTORY_PARTS_DUPLICATES_SQL = """
+WITH d AS (
+    SELECT inventory_id, part_num, color_id, is_spare, quantity, img_url, count(*) AS n
+    FROM inventory_parts GROUP BY ALL
+)
+SELECT inventory_id, part_num, color_id, is_spare, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows
+FROM d GROUP BY inventory_id, part_num, color_id, is_spare HAVING sum(n) > 1
+"""
+
+INVENTORY_PARTS_DEDUP_SQL = "SELECT DISTINCT * FROM inventory_parts"
+
+REPORT_LOG_COMPACTION_SQL = "SELECT DISTINCT * FROM report_log"

@@ -105,3 +105,25 @@ def impute_mode(df: DataFrame, exclude=(), fills: dict | None = None) -> DataFra
 def impute_all(df: DataFrame, exclude=()) -> DataFrame:
     """Mean for numbers, then mode for text and flags (the cleaning rule)."""
     return impute_mode(impute_mean(df, exclude), exclude)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the two imputation jobs on the catalog:
+# means on colors (whose year columns hold nulls) and modes on the line table
+# (whose spare flag and image link hold nulls).
+
+IMPUTE_MEAN_COLORS_SQL = """
+SELECT id, name, rgb, is_trans, num_parts, num_sets,
+       coalesce(CAST(y1 AS DOUBLE), (SELECT avg(y1) FROM colors)) AS y1,
+       coalesce(CAST(y2 AS DOUBLE), (SELECT avg(y2) FROM colors)) AS y2
+FROM colors
+"""
+
+IMPUTE_MODE_INVENTORY_PARTS_SQL = """
+SELECT inventory_id, part_num, color_id, quantity,
+       coalesce(is_spare, (SELECT is_spare FROM inventory_parts WHERE is_spare IS NOT NULL
+                           GROUP BY 1 ORDER BY count(*) DESC, is_spare LIMIT 1)) AS is_spare,
+       coalesce(img_url, (SELECT img_url FROM inventory_parts WHERE img_url IS NOT NULL
+                          GROUP BY 1 ORDER BY count(*) DESC, img_url LIMIT 1)) AS img_url
+FROM inventory_parts
+"""

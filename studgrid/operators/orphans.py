@@ -106,3 +106,57 @@ def orphan_near_misses(tables: dict[str, DataFrame], links=NEAR_MISS_LINKS) -> D
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the catalog's orphan jobs.
+
+ORPHAN_SET_KEYS_SQL = """
+SELECT i.set_num, count(*) AS n_inventories,
+       EXISTS (SELECT 1 FROM minifigs m WHERE m.fig_num = i.set_num) AS is_figure
+FROM inventories i
+WHERE NOT EXISTS (SELECT 1 FROM set_catalog s WHERE s.set_num = i.set_num)
+GROUP BY i.set_num
+"""
+
+SURVIVING_INVENTORIES_SQL = """
+SELECT id, version, set_num FROM inventories i
+WHERE set_num IS NULL OR EXISTS (SELECT 1 FROM set_catalog s WHERE s.set_num = i.set_num)
+"""
+
+
+def _cascade_sql() -> str:
+    parts = []
+    for rel in CHILD_LINKS:
+        child = rel.split(".")[0]
+        parts.append(
+            f"SELECT '{rel}' AS relation, "
+            f"CAST(count(*) FILTER (WHERE a.id IS NULL) AS BIGINT) AS orphan_rows_before, "
+            f"CAST(count(*) FILTER (WHERE s.id IS NULL) AS BIGINT) AS orphan_rows_after, "
+            f"CAST(count(*) FILTER (WHERE s.id IS NULL) - count(*) FILTER (WHERE a.id IS NULL) AS BIGINT) AS newly_orphaned "
+            f"FROM {child} c LEFT JOIN (SELECT DISTINCT id FROM inventories) a ON a.id = c.inventory_id "
+            f"LEFT JOIN (SELECT DISTINCT id FROM ({SURVIVING_INVENTORIES_SQL})) s ON s.id = c.inventory_id "
+            f"WHERE c.inventory_id IS NOT NULL"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+ORPHAN_CASCADE_AFTER_DROP_SQL = _cascade_sql()
+
+
+def _near_miss_sql() -> str:
+    ws = "[ \\t\\r\\n\\f\\v]"
+    norm = "lower(regexp_replace({x}, '^" + ws + "+|" + ws + "+$', '', 'g'))"
+    parts = []
+    for ct, cc, pt, pc in NEAR_MISS_LINKS:
+        parts.append(
+            f"SELECT '{ct}.{cc} -> {pt}.{pc}' AS relation, o.v AS orphan_value, k.m AS matched_key, o.n AS n_rows "
+            f"FROM (SELECT c.{cc} AS v, count(*) AS n FROM {ct} c WHERE c.{cc} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {pt} p WHERE p.{pc} = c.{cc}) GROUP BY 1) o "
+            f"JOIN (SELECT {norm.format(x=pc)} AS k, min({pc}) AS m FROM {pt} WHERE {pc} IS NOT NULL GROUP BY 1) k "
+            f"ON {norm.format(x='o.v')} = k.k"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+ORPHAN_NEAR_MISS_KEYS_SQL = _near_miss_sql()

@@ -139,3 +139,82 @@ def part_material_distribution(parts: DataFrame) -> DataFrame:
     groups = parts.groupBy("part_material").agg(F.count("*").alias("n_parts"))
     total = parts.select(F.count("*")).scalar()
     return groups.select("part_material", "n_parts", (F.col("n_parts") / total).alias("share"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the catalog's profiles, generated from
+# the declared model: one SELECT per table, unioned.
+
+def _model():
+    from studgrid.model import ALL_TABLES, SOURCE_TABLES, SPECS
+
+    return ALL_TABLES, SOURCE_TABLES, SPECS
+
+
+def _null_cells_sql(tables) -> str:
+    _, _, specs = _model()
+    parts = []
+    for t in tables:
+        for c in specs[t].column_names:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, count(*) AS n_rows FROM {t}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+def _table_profile_sql(tables) -> str:
+    _, _, specs = _model()
+    parts = []
+    for t in tables:
+        first = specs[t].column_names[0]
+        parts.append(
+            f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct_rows, "
+            f"count(DISTINCT {first}) AS n_distinct_first, "
+            f"count(*) FILTER (WHERE {first} IS NULL) AS first_nulls FROM {t}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _length_profile_sql(tables) -> str:
+    _, _, specs = _model()
+    ws = "[ \\t\\r\\n\\f\\v]"
+    parts = []
+    for t in tables:
+        for col in specs[t].columns:
+            if col.dtype != "string":
+                continue
+            c = col.name
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(max(length({c})) AS INTEGER) AS max_len, "
+                f"count(*) FILTER (WHERE regexp_matches({c}, '^{ws}|{ws}$')) AS n_edge_space, "
+                f"count(*) FILTER (WHERE regexp_matches({c}, '[^\\x00-\\x7F]')) AS n_non_ascii, "
+                f"count(*) FILTER (WHERE regexp_matches({c}, '^{ws}*$')) AS n_blank FROM {t}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_COLUMN_COUNTS_SQL = f"""
+SELECT table_name, column_name, n_null, n_null / n_rows AS null_share
+FROM ({_null_cells_sql(_model()[1])}) WHERE n_null > 0
+"""
+
+SOURCE_NULL_PROFILE_SQL = f"""
+SELECT table_name, max(n_rows) AS n_rows, CAST(sum(n_null) AS BIGINT) AS n_null,
+       CAST(count(*) FILTER (WHERE n_null > 0) AS INTEGER) AS n_null_columns, sum(n_null) > 0 AS has_nulls
+FROM ({_null_cells_sql(_model()[1])}) GROUP BY table_name
+"""
+
+SOURCE_TABLE_PROFILE_SQL = f"""
+SELECT table_name, n_rows, n_distinct_rows, n_rows - n_distinct_rows AS n_repeated_rows, n_distinct_first,
+       first_nulls = 0 AND n_distinct_first = n_rows AS first_is_unique
+FROM ({_table_profile_sql(_model()[0])})
+"""
+
+COLUMN_LENGTH_PROFILE_SQL = _length_profile_sql(_model()[0])
+
+PART_MATERIAL_DISTRIBUTION_SQL = """
+SELECT part_material, count(*) AS n_parts, count(*) / (SELECT count(*) FROM parts) AS share
+FROM parts GROUP BY part_material
+"""

@@ -286,7 +286,7 @@ def sets_per_inventory(inventory_sets: DataFrame) -> DataFrame:
 
 
 # A valid color code: exactly six characters from 0-9 and A-F.
-_RGB = "^[0-9A-F]{6}$"
+_RGB = "^[0-9A-F]{6}\\z"
 
 
 def rgb_code_check(colors: DataFrame) -> DataFrame:
@@ -349,7 +349,7 @@ def approx_heavy_hitter_parts(inventory_parts: DataFrame, phi: float = 0.01) ->
     """
     counts = inventory_parts.groupBy("part_num").agg(F.count("*").alias("approx_lines"))
     total = inventory_parts.select(F.count("*")).scalar()
-    return counts.where(F.col("approx_lines") >= F.lit(phi) * total)
+    return counts.where(F.col("approx_lines") >= F.lit(str(phi)).cast("decimal(12,10)") * total)
 
 
 def approx_quantity_percentiles_by_category(parts: DataFrame, inventory_parts: DataFrame) -> DataFrame:
@@ -389,3 +389,199 @@ def sample_lines(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
         located = df
         coin = F.rand(seed)
     return located.where(coin < F.lit(fraction)).select(*df.columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states each job's answer on whole tables; the tests compare the jobs with it.
+
+_LATEST_OF_CATALOG_SETS = """
+    SELECT set_num, id FROM (
+        SELECT i.*, row_number() OVER (PARTITION BY set_num ORDER BY version DESC NULLS LAST, id DESC) AS rn
+        FROM inventories i WHERE set_num IN (SELECT set_num FROM set_catalog)
+    ) WHERE rn = 1
+"""
+
+LATEST_INVENTORY_PER_SET_SQL = """
+SELECT set_num, id AS inventory_id, version, n_versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY set_num ORDER BY version DESC NULLS LAST, id DESC) AS rn,
+           count(*) OVER (PARTITION BY set_num) AS n_versions
+    FROM inventories
+) WHERE rn = 1
+"""
+
+SET_PIECE_COUNT_RECONCILIATION_SQL = f"""
+WITH lat AS ({_LATEST_OF_CATALOG_SETS}),
+cnt AS (SELECT inventory_id, sum(quantity) AS q FROM inventory_parts
+        WHERE is_spare = false AND quantity IS NOT NULL GROUP BY 1),
+r AS (
+    SELECT s.set_num, l.id AS inventory_id, s.num_parts AS declared_parts,
+           CAST(CASE WHEN l.id IS NULL THEN NULL ELSE coalesce(c.q, 0) END AS BIGINT) AS counted_parts
+    FROM set_catalog s LEFT JOIN lat l ON l.set_num = s.set_num LEFT JOIN cnt c ON c.inventory_id = l.id
+)
+SELECT set_num, inventory_id, declared_parts, counted_parts,
+       counted_parts - declared_parts AS difference, (counted_parts - declared_parts) = 0 AS matches
+FROM r
+"""
+
+THEME_SET_SUMMARY_SQL = """
+SELECT s.theme_id, s.year, t.name AS theme_name, count(*) AS n_sets,
+       CAST(coalesce(sum(s.num_parts), 0) AS BIGINT) AS declared_parts
+FROM set_catalog s LEFT JOIN themes t ON t.id = s.theme_id
+GROUP BY s.theme_id, s.year, t.name
+"""
+
+COLOR_TREND_BY_YEAR_SQL = """
+WITH l AS (
+    SELECT s.year, ip.color_id, i.set_num, ip.quantity
+    FROM inventory_parts ip JOIN inventories i ON i.id = ip.inventory_id
+    JOIN set_catalog s ON s.set_num = i.set_num
+    WHERE s.year IS NOT NULL AND ip.is_spare = false AND ip.quantity IS NOT NULL
+), g AS (
+    SELECT year, color_id, count(DISTINCT set_num) AS n_sets, CAST(sum(quantity) AS BIGINT) AS quantity
+    FROM l GROUP BY 1, 2
+)
+SELECT year, color_id, n_sets, quantity,
+       CASE WHEN sum(quantity) OVER (PARTITION BY year) <> 0
+            THEN quantity / sum(quantity) OVER (PARTITION BY year) END AS share
+FROM g
+"""
+
+TOP_PARTS_PER_CATEGORY_SQL = """
+WITH t AS (
+    SELECT p.part_cat_id, p.part_num, CAST(sum(ip.quantity) AS BIGINT) AS total
+    FROM parts p JOIN inventory_parts ip ON ip.part_num = p.part_num
+    GROUP BY 1, 2 HAVING sum(ip.quantity) > 0
+)
+SELECT part_cat_id, part_num, total,
+       CAST(rank() OVER (PARTITION BY part_cat_id ORDER BY total DESC) AS INTEGER) AS part_rank
+FROM t QUALIFY part_rank <= 5
+"""
+
+SET_COLOR_PALETTE_SQL = f"""
+WITH lat AS ({_LATEST_OF_CATALOG_SETS}),
+pc AS (SELECT inventory_id, color_id, sum(quantity) AS q FROM inventory_parts
+       WHERE is_spare = false AND quantity IS NOT NULL GROUP BY 1, 2),
+agg AS (SELECT inventory_id, count(*) AS n_colors, sum(q) AS tot FROM pc GROUP BY 1),
+dom AS (SELECT inventory_id, color_id, q FROM (
+            SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY q DESC, color_id ASC) AS rn FROM pc
+        ) WHERE rn = 1)
+SELECT l.set_num, l.id AS inventory_id, coalesce(a.n_colors, 0) AS n_colors,
+       d.color_id AS dominant_color_id, CASE WHEN a.tot <> 0 THEN d.q / a.tot END AS dominant_share
+FROM lat l LEFT JOIN agg a ON a.inventory_id = l.id LEFT JOIN dom d ON d.inventory_id = l.id
+"""
+
+COLOR_USAGE_SUMMARY_SQL = """
+SELECT c.id AS color_id, c.name AS color_name, count(ip.color_id) AS n_lines,
+       count(DISTINCT ip.part_num) AS n_parts, count(DISTINCT ip.inventory_id) AS n_inventories,
+       CAST(coalesce(sum(ip.quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(sum(ip.quantity) FILTER (WHERE ip.is_spare), 0) AS BIGINT) AS spare_quantity
+FROM colors c LEFT JOIN inventory_parts ip ON ip.color_id = c.id
+GROUP BY c.id, c.name
+"""
+
+CATEGORY_PART_SUMMARY_SQL = """
+WITH used AS (
+    SELECT p.part_cat_id, count(DISTINCT p.part_num) AS n_used,
+           CAST(coalesce(sum(ip.quantity), 0) AS BIGINT) AS tq, count(DISTINCT ip.color_id) AS nc
+    FROM parts p JOIN inventory_parts ip ON ip.part_num = p.part_num GROUP BY 1
+), np AS (SELECT part_cat_id, count(*) AS n FROM parts GROUP BY 1)
+SELECT pc.id AS category_id, pc.name AS category_name, coalesce(np.n, 0) AS n_parts,
+       coalesce(u.n_used, 0) AS n_used_parts, coalesce(u.tq, 0) AS total_quantity, coalesce(u.nc, 0) AS n_colors
+FROM part_categories pc LEFT JOIN np ON np.part_cat_id = pc.id LEFT JOIN used u ON u.part_cat_id = pc.id
+"""
+
+ELEMENT_INVENTORY_COLOR_GAPS_SQL = """
+SELECT ip.part_num, ip.color_id, count(*) AS n_lines,
+       CAST(coalesce(sum(ip.quantity), 0) AS BIGINT) AS total_quantity
+FROM inventory_parts ip
+WHERE ip.part_num IN (SELECT part_num FROM parts)
+  AND NOT EXISTS (SELECT 1 FROM elements e WHERE e.part_num = ip.part_num AND e.color_id = ip.color_id)
+GROUP BY 1, 2
+"""
+
+MINIFIG_INVENTORY_SUMMARY_SQL = """
+WITH cnt AS (SELECT inventory_id, sum(quantity) AS q FROM inventory_parts
+             WHERE is_spare = false AND quantity IS NOT NULL GROUP BY 1),
+f AS (SELECT i.set_num AS fig_num, count(*) AS n_inv, sum(c.q) AS q
+      FROM inventories i LEFT JOIN cnt c ON c.inventory_id = i.id GROUP BY 1)
+SELECT m.fig_num, coalesce(f.n_inv, 0) AS n_inventories, CAST(coalesce(f.q, 0) AS BIGINT) AS counted_parts,
+       m.num_parts AS declared_parts, CAST(coalesce(f.q, 0) AS BIGINT) - m.num_parts AS difference
+FROM minifigs m LEFT JOIN f ON f.fig_num = m.fig_num
+"""
+
+INVENTORY_VERSION_DIFF_SQL = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY set_num ORDER BY version ASC NULLS FIRST, id ASC) AS rf,
+              row_number() OVER (PARTITION BY set_num ORDER BY version DESC NULLS LAST, id DESC) AS rl,
+              count(*) OVER (PARTITION BY set_num) AS n
+    FROM inventories
+), e AS (
+    SELECT a.set_num, a.id AS fid, b.id AS lid FROM r a JOIN r b ON a.set_num = b.set_num AND a.rf = 1 AND b.rl = 1
+    WHERE a.n >= 2
+), q AS (
+    SELECT inventory_id, part_num, color_id, coalesce(sum(quantity), 0) AS q FROM inventory_parts GROUP BY 1, 2, 3
+), fq AS (SELECT e.set_num, q.part_num, q.color_id, q.q FROM e JOIN q ON q.inventory_id = e.fid),
+lq AS (SELECT e.set_num, q.part_num, q.color_id, q.q FROM e JOIN q ON q.inventory_id = e.lid),
+j AS (
+    SELECT coalesce(fq.set_num, lq.set_num) AS set_num, coalesce(fq.part_num, lq.part_num) AS part_num,
+           coalesce(fq.color_id, lq.color_id) AS color_id, coalesce(fq.q, 0) AS f, coalesce(lq.q, 0) AS l
+    FROM fq FULL OUTER JOIN lq ON fq.set_num = lq.set_num AND fq.part_num = lq.part_num AND fq.color_id = lq.color_id
+)
+SELECT j.set_num, j.part_num, j.color_id, e.fid AS first_inventory_id, e.lid AS latest_inventory_id,
+       CAST(f AS BIGINT) AS first_quantity, CAST(l AS BIGINT) AS latest_quantity, CAST(l - f AS BIGINT) AS quantity_change
+FROM j JOIN e ON e.set_num = j.set_num WHERE f <> l
+"""
+
+INVENTORIES_PER_SET_SQL = """
+SELECT set_num, count(*) AS count_in_inventories FROM inventories GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+SETS_PER_INVENTORY_SQL = """
+SELECT inventory_id, count(*) AS usage_count FROM inventory_sets GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+RGB_CODE_CHECK_SQL = """
+SELECT id, rgb,
+       CASE WHEN rgb IS NULL THEN 'missing'
+            WHEN regexp_full_match(upper(rgb), '[0-9A-F]{6}') THEN 'lower_case' ELSE 'invalid' END AS issue,
+       CASE WHEN rgb IS NOT NULL AND regexp_full_match(upper(rgb), '[0-9A-F]{6}') THEN upper(rgb) END AS normalized
+FROM colors WHERE rgb IS NULL OR NOT regexp_full_match(rgb, '[0-9A-F]{6}')
+"""
+
+THEME_NAME_REPEATS_SQL = r"""
+SELECT lower(regexp_replace(name, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g')) AS name_key,
+       count(*) AS n_themes, list_sort(list(id)) AS theme_ids
+FROM themes WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+QUANTITY_OUTLIER_LINES_SQL = """
+WITH o AS (
+    SELECT part_num, quantity, row_number() OVER (PARTITION BY part_num ORDER BY quantity) AS rn,
+           count(*) OVER (PARTITION BY part_num) AS n
+    FROM inventory_parts WHERE quantity IS NOT NULL
+), m AS (SELECT part_num, quantity AS med FROM o WHERE rn = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT ip.inventory_id, ip.part_num, ip.color_id, ip.quantity, ip.is_spare, ip.img_url,
+       CAST(m.med AS INTEGER) AS part_median
+FROM inventory_parts ip JOIN m ON m.part_num = ip.part_num
+WHERE ip.quantity > 20 * m.med AND ip.quantity > 50
+"""
+
+APPROX_HEAVY_HITTER_PARTS_SQL = """
+SELECT part_num, count(*) AS approx_lines FROM inventory_parts GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM inventory_parts)
+"""
+
+APPROX_QUANTITY_PERCENTILES_BY_CATEGORY_SQL = """
+WITH o AS (
+    SELECT p.part_cat_id, ip.quantity,
+           row_number() OVER (PARTITION BY p.part_cat_id ORDER BY ip.quantity) AS rn,
+           count(*) OVER (PARTITION BY p.part_cat_id) AS n
+    FROM inventory_parts ip JOIN parts p ON p.part_num = ip.part_num WHERE ip.quantity IS NOT NULL
+)
+SELECT part_cat_id, n,
+       CAST(max(quantity) FILTER (WHERE rn = greatest(ceil(0.5 * n), 1)) AS INTEGER) AS p50,
+       CAST(max(quantity) FILTER (WHERE rn = greatest(ceil(0.9 * n), 1)) AS INTEGER) AS p90,
+       CAST(max(quantity) FILTER (WHERE rn = greatest(ceil(0.99 * n), 1)) AS INTEGER) AS p99
+FROM o GROUP BY part_cat_id, n
+"""

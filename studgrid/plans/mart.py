@@ -194,3 +194,50 @@ def mart_category_color_rollup(dim_c: DataFrame, dim_k: DataFrame, fact: DataFra
         "sum_nr_of_parts",
         "sum_nr_of_children",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the mart tables.
+
+DIM_COLOR_SQL = "SELECT id, name, rgb, is_trans FROM colors"
+DIM_CATEGORY_SQL = "SELECT id, name FROM part_categories"
+
+_FACT_ROWS = """
+    SELECT p.part_num, p.name AS part_name, c.color_id, p.part_cat_id AS category_id,
+           CAST(coalesce(q.q, 0) AS INTEGER) AS nr_of_parts, CAST(coalesce(k.k, 0) AS INTEGER) AS nr_of_children
+    FROM parts p
+    LEFT JOIN (SELECT DISTINCT part_num, color_id FROM elements) c ON c.part_num = p.part_num
+    LEFT JOIN (SELECT part_num, sum(quantity) AS q FROM inventory_parts GROUP BY 1) q ON q.part_num = p.part_num
+    LEFT JOIN (SELECT parent_part_num AS part_num, count(*) AS k FROM part_relationships GROUP BY 1) k
+           ON k.part_num = p.part_num
+"""
+
+FACT_PARTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY part_num, color_id NULLS FIRST) AS INTEGER) AS id,
+       part_num, part_name, color_id, category_id, nr_of_parts, nr_of_children
+FROM ({_FACT_ROWS})
+"""
+
+MART_CATEGORY_COLOR_ROLLUP_SQL = f"""
+SELECT f.category_id, k.name AS category_name, f.color_id, c.name AS color_name,
+       count(*) AS n_fact_rows, count(DISTINCT f.part_num) AS n_parts,
+       CAST(sum(f.nr_of_parts) AS BIGINT) AS sum_nr_of_parts, CAST(sum(f.nr_of_children) AS BIGINT) AS sum_nr_of_children
+FROM ({_FACT_ROWS}) f
+LEFT JOIN part_categories k ON k.id = f.category_id LEFT JOIN colors c ON c.id = f.color_id
+GROUP BY f.category_id, k.name, f.color_id, c.name
+"""
+
+PART_TOTAL_QUANTITY_SQL = """
+SELECT p.part_num, CAST(sum(ip.quantity) AS BIGINT) AS total_quantity
+FROM parts p LEFT JOIN inventory_parts ip ON ip.part_num = p.part_num GROUP BY p.part_num
+"""
+
+PART_CHILD_EDGE_COUNT_SQL = """
+SELECT p.part_num, count(r.parent_part_num) AS n_children
+FROM parts p LEFT JOIN part_relationships r ON r.parent_part_num = p.part_num GROUP BY p.part_num
+"""
+
+PARTS_WITH_ELEMENT_COLORS_SQL = """
+SELECT p.part_num, p.name, p.part_cat_id, e.element_id, e.color_id
+FROM parts p LEFT JOIN elements e ON e.part_num = p.part_num
+"""

@@ -300,3 +300,49 @@ def report_value_forecast(log: DataFrame) -> DataFrame:
         F.coalesce(trend, F.col("last.result_value").cast("double")).alias("forecast_value"),
         F.timestamp_micros((next_t * 1e6).cast("long")).cast("timestamp_ntz").alias("next_run_date"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the report jobs at their default
+# parameters: category "Banner Pieces", color "Deep Thistle".
+
+CATEGORY_COLOR_REPORT_SQL = """
+SELECT CAST(count(DISTINCT ip.part_num) AS INTEGER) AS part_count
+FROM inventory_parts ip JOIN parts p ON ip.part_num = p.part_num
+WHERE p.part_cat_id = (SELECT id FROM part_categories WHERE lower(rtrim(name)) = lower(rtrim('Banner Pieces')))
+  AND ip.color_id = (SELECT id FROM colors WHERE lower(rtrim(name)) = lower(rtrim('Deep Thistle')))
+"""
+
+CATEGORY_COLOR_REPORT_MATRIX_SQL = """
+SELECT p.part_cat_id AS category_id, pc.name AS category_name, ip.color_id, c.name AS color_name,
+       count(DISTINCT ip.part_num) AS part_count
+FROM inventory_parts ip JOIN parts p ON ip.part_num = p.part_num
+JOIN part_categories pc ON pc.id = p.part_cat_id JOIN colors c ON c.id = ip.color_id
+GROUP BY p.part_cat_id, pc.name, ip.color_id, c.name
+"""
+
+RESOLVE_COLOR_NAME_SQL = """
+SELECT (SELECT id FROM colors WHERE lower(rtrim(name)) = lower(rtrim('Deep Thistle'))) AS id
+"""
+
+REPORT_HISTORY_SQL = """
+SELECT log_id, report_name, report_date, result_value FROM report_log
+ORDER BY report_date DESC NULLS LAST, log_id DESC
+"""
+
+REPORT_LATEST_PER_NAME_SQL = """
+WITH runs AS (
+    SELECT DISTINCT lower(rtrim(report_name)) AS report_key, log_id, report_date, result_value
+    FROM report_log WHERE report_name IS NOT NULL AND report_date IS NOT NULL
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY report_key ORDER BY report_date DESC, log_id DESC) AS rn,
+           count(*) OVER (PARTITION BY report_key) AS n
+    FROM runs
+)
+SELECT a.report_key, a.log_id AS last_log_id, a.report_date AS last_report_date, a.result_value AS last_value,
+       b.result_value AS previous_value, a.n AS n_runs
+FROM r a LEFT JOIN r b ON a.report_key = b.report_key AND b.rn = 2
+WHERE a.rn = 1
+"""
+
+REPORT_LOG_EXPORT_SQL = "SELECT log_id, report_name, report_date, result_value FROM report_log"
