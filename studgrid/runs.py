@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import catalog, mart
+from studgrid.plans import catalog, hierarchy, mart
 from studgrid.plans import orphan_jobs
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
@@ -318,3 +318,30 @@ def approx_quantity_percentiles_by_category(spark: SparkSession, base: str) -> D
 
 def sampled_inventory_lines(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return catalog.sample_lines(read_table(spark, base, "inventory_parts"), fraction, seed)
+
+
+# -- hierarchies ---------------------------------------------------------------
+def theme_tree_paths(spark: SparkSession, base: str) -> DataFrame:
+    return hierarchy.theme_tree_paths(read_table(spark, base, "themes"))
+
+
+def theme_cycles(spark: SparkSession, base: str) -> DataFrame:
+    return hierarchy.theme_cycles(read_table(spark, base, "themes"))
+
+
+def theme_rollup_set_totals(spark: SparkSession, base: str) -> DataFrame:
+    return hierarchy.theme_rollup_set_totals(*_t(spark, base, "themes", "set_catalog"))
+
+
+def part_relationship_closure(spark: SparkSession, base: str) -> DataFrame:
+    return hierarchy.part_relationship_closure(read_table(spark, base, "part_relationships"))
+
+
+def part_variant_groups(spark: SparkSession, base: str) -> DataFrame:
+    return hierarchy.part_variant_groups(*_t(spark, base, "parts", "part_relationships"))
+
+
+def nested_set_part_explosion(spark: SparkSession, base: str) -> DataFrame:
+    return hierarchy.nested_set_part_explosion(
+        *_t(spark, base, "set_catalog", "inventories", "inventory_sets", "inventory_parts")
+    )
