@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import catalog, hierarchy, mart
+from studgrid.plans import catalog, hierarchy, loads, mart
 from studgrid.plans import orphan_jobs
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
+from studgrid.sources import jdbc
 from studgrid.sources.store import TableStore
 from studgrid.sources.tables import read_table, read_tables
 
@@ -345,3 +346,47 @@ def nested_set_part_explosion(spark: SparkSession, base: str) -> DataFrame:
     return hierarchy.nested_set_part_explosion(
         *_t(spark, base, "set_catalog", "inventories", "inventory_sets", "inventory_parts")
     )
+
+
+# -- cleaning and loads --------------------------------------------------------
+def clean_source_tables(spark: SparkSession, base: str, exclude=()) -> DataFrame:
+    target = TableStore(spark, new_run_dir(spark, "clean"))
+    return loads.clean_source_tables(read_tables(spark, base, SOURCE_TABLES), target, exclude)
+
+
+def load_folder_isolated(spark: SparkSession, base: str, mode: str = "create") -> DataFrame:
+    target = TableStore(spark, new_run_dir(spark, "warehouse"))
+    return loads.load_folder_isolated(spark, base, target, mode, "parquet", include=SOURCE_TABLES)
+
+
+def load_direct(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "direct-load")
+    return loads.load_direct(
+        read_tables(spark, base, SOURCE_TABLES), TableStore(spark, root + "/staging"), TableStore(spark, root + "/source")
+    )
+
+
+def load_phased(spark: SparkSession, base: str, on_orphans: dict | None = None) -> DataFrame:
+    target = TableStore(spark, new_run_dir(spark, "phased-load"))
+    return loads.load_phased(read_tables(spark, base, SOURCE_TABLES), target, on_orphans)
+
+
+def load_resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
+    target = TableStore(spark, new_run_dir(spark, "resumable-load"))
+    return loads.load_resumable(read_tables(spark, base, SOURCE_TABLES), target)
+
+
+# -- exports -----------------------------------------------------------------
+# An embedded in-memory database lives inside this job's own JVM: nothing
+# listens on a port, and only this process can reach it.
+EMBEDDED_DB_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def export_to_relational_db(spark: SparkSession, base: str, mode: str = "create") -> DataFrame:
+    import uuid
+
+    url = f"jdbc:derby:memory:studgrid_{uuid.uuid4().hex[:10]};create=true"
+    props = {"driver": EMBEDDED_DB_DRIVER}
+    colors = read_table(spark, base, "colors")
+    jdbc.write_jdbc(colors, url, "colors", mode=mode, batch_size=1000, model_table="colors", properties=props)
+    return jdbc.read_jdbc(spark, url, "colors", props).select(*colors.columns)

@@ -51,21 +51,29 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     # -- commit log -----------------------------------------------------
     @property
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> list:
-        """All commit rows, oldest first (one row per committed write)."""
-        try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_dir)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(df.collect(), key=lambda r: r.seq)
+    def commits(self, refresh: bool = False) -> list:
+        """All commit rows, oldest first (one row per committed write).
+
+        The log is read once per store object and then kept in step with
+        this object's own commits (one writer per store at a time).
+        """
+        if self._log is None or refresh:
+            try:
+                df = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_dir)
+                self._log = sorted(df.collect(), key=lambda r: r.seq)
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    self._log = []
+                else:
+                    raise
+        return list(self._log)
 
     def _versions(self, name: str) -> list[str]:
         paths: list[str] = []
@@ -118,12 +126,10 @@ class TableStore:
             (base + i, s.table_name, s.op, s.path, s.n_rows, batch)
             for i, s in enumerate(staged)
         ]
-        (
-            self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .json(self._commit_dir)
-        )
+        frame = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
+        frame.coalesce(1).write.mode("append").json(self._commit_dir)
+        if self._log is not None:
+            self._log.extend(frame.collect())
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> int:
         """Stage and commit one table; returns the number of rows written."""
