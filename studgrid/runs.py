@@ -17,6 +17,7 @@ from studgrid.plans import orphan_jobs
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources import jdbc
+from studgrid.streaming import lines_stream, report_stream
 from studgrid.sources.store import TableStore
 from studgrid.sources.tables import read_table, read_tables
 
@@ -390,3 +391,33 @@ def export_to_relational_db(spark: SparkSession, base: str, mode: str = "create"
     colors = read_table(spark, base, "colors")
     jdbc.write_jdbc(colors, url, "colors", mode=mode, batch_size=1000, model_table="colors", properties=props)
     return jdbc.read_jdbc(spark, url, "colors", props).select(*colors.columns)
+
+
+# -- streams -----------------------------------------------------------------
+def _stream_dirs(spark, label):
+    root = new_run_dir(spark, label)
+    return TableStore(spark, root + "/tables"), root + "/checkpoint"
+
+
+def report_log_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "log-latest")
+    stream = report_stream.read_log_stream(spark, base, "report_log.parquet")
+    return report_stream.report_log_stream_latest(stream, store, ckpt)
+
+
+def report_log_stream_daily_runs(spark: SparkSession, base: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "log-daily")
+    stream = report_stream.read_log_stream(spark, base, "report_log.parquet")
+    return report_stream.report_log_stream_daily_runs(stream, store, ckpt)
+
+
+def report_value_change_alerts(spark: SparkSession, base: str, min_change: float = 5, min_ratio: float = 0.2) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "log-alerts")
+    stream = report_stream.read_log_stream(spark, base, "report_log.parquet")
+    return report_stream.report_value_change_alerts(stream, store, ckpt, min_change, min_ratio)
+
+
+def part_quantity_stream_totals(spark: SparkSession, base: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "part-totals")
+    stream = lines_stream.read_lines_stream(spark, base, "inventory_parts.parquet")
+    return lines_stream.part_quantity_stream_totals(stream, store, ckpt)
