@@ -11,12 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studgrid.operators.sizing import bounded_broadcast
-from studgrid.session import shared_root
-
-
-def _ckpt(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from studgrid.operators.sizing import cut_lineage as _ckpt
 
 
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studgrid.operators.graph import _ckpt, connected_components, transitive_closure, walk_to_root
+from studgrid.operators.graph import connected_components, transitive_closure, walk_to_root
+from studgrid.operators.sizing import cut_lineage as _ckpt
 from studgrid.plans.catalog import _set_inventories
 
 

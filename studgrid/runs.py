@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import catalog, hierarchy, loads, mart
+from studgrid.plans import baskets, catalog, hierarchy, learn, loads, mart
 from studgrid.plans import orphan_jobs
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
@@ -421,3 +421,25 @@ def part_quantity_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     store, ckpt = _stream_dirs(spark, "part-totals")
     stream = lines_stream.read_lines_stream(spark, base, "inventory_parts.parquet")
     return lines_stream.part_quantity_stream_totals(stream, store, ckpt)
+
+
+# -- baskets and learning ------------------------------------------------------
+def frequent_part_pairs(spark: SparkSession, base: str, min_support: int | None = None) -> DataFrame:
+    return baskets.frequent_part_pairs(read_table(spark, base, "inventory_parts"), min_support)
+
+
+def part_recommendations(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    lines, parts = _t(spark, base, "inventory_parts", "parts")
+    return baskets.part_recommendations(lines, parts, k)
+
+
+def similar_inventory_pairs(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
+    return baskets.similar_inventory_pairs(read_table(spark, base, "inventory_parts"), threshold)
+
+
+def part_category_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return learn.part_category_classifier(*_t(spark, base, "parts", "part_categories"))
+
+
+def part_name_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return learn.part_name_clusters(read_table(spark, base, "parts"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studgrid.functions import report_key
 from studgrid.model import SPECS
-from studgrid.operators.graph import _ckpt
+from studgrid.operators.sizing import cut_lineage as _ckpt
 from studgrid.operators.ordering import with_previous
 from studgrid.sources.store import TableStore
 

@@ -4,7 +4,9 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import catalog, mart, report
+from studgrid.plans import baskets, catalog, mart, report
+from studgrid.sources import jdbc
+from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
@@ -56,6 +58,13 @@ CASES = {
     "theme_name_repeats": (runs.theme_name_repeats, catalog.THEME_NAME_REPEATS_SQL),
     "quantity_outlier_lines": (runs.quantity_outlier_lines, catalog.QUANTITY_OUTLIER_LINES_SQL),
     "approx_heavy_hitter_parts": (runs.approx_heavy_hitter_parts, catalog.APPROX_HEAVY_HITTER_PARTS_SQL),
+    "frequent_part_pairs": (runs.frequent_part_pairs, baskets.FREQUENT_PART_PAIRS_SQL),
+    "similar_inventory_pairs": (runs.similar_inventory_pairs, baskets.SIMILAR_INVENTORY_PAIRS_SQL),
+    "export_to_relational_db": (runs.export_to_relational_db, jdbc.EXPORT_COLORS_SQL),
+    "report_log_stream_latest": (runs.report_log_stream_latest, report_stream.REPORT_LOG_STREAM_LATEST_SQL),
+    "report_log_stream_daily_runs": (runs.report_log_stream_daily_runs, report_stream.REPORT_LOG_STREAM_DAILY_RUNS_SQL),
+    "report_value_change_alerts": (runs.report_value_change_alerts, report_stream.REPORT_VALUE_CHANGE_ALERTS_SQL),
+    "part_quantity_stream_totals": (runs.part_quantity_stream_totals, lines_stream.PART_QUANTITY_STREAM_TOTALS_SQL),
     "approx_quantity_percentiles_by_category": (
         runs.approx_quantity_percentiles_by_category,
         catalog.APPROX_QUANTITY_PERCENTILES_BY_CATEGORY_SQL,
