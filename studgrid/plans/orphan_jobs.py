@@ -27,3 +27,65 @@ def delete_orphan_inventories(
     report = orphan_cascade(inventories, kept, inventory_parts, inventory_sets)
     store.write(report, "inventories_drop_report", "create")
     return kept
+
+
+# Quarantine reasons for an inventory line, in the order they are listed.
+LINE_CHECKS = (
+    ("unknown_inventory", "inventory_id", "inventories", "id"),
+    ("unknown_part", "part_num", "parts", "part_num"),
+    ("unknown_color", "color_id", "colors", "id"),
+)
+
+
+def line_reasons(inventory_parts: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Every line with ``reasons`` (missing inventory, part or color) and ``valid``.
+
+    Each check finds the distinct line keys without a parent first, and only
+    those keys are joined back to the lines, broadcast when provably small.
+    A null key is a reason too.
+    """
+    from pyspark.sql import functions as F
+
+    from studgrid.operators.sizing import bounded_broadcast
+
+    df = inventory_parts
+    flags = []
+    for reason, col, parent, pcol in LINE_CHECKS:
+        keys = parents[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
+        bad = (
+            inventory_parts.select(col).where(F.col(col).isNotNull()).distinct()
+            .join(keys, col, "left_anti")
+            .withColumn(f"_{reason}", F.lit(True))
+        )
+        df = df.join(bounded_broadcast(bad, 2_000_000), col, "left")
+        flags.append(F.when(F.col(col).isNull() | F.col(f"_{reason}").isNotNull(), F.lit(reason)))
+    reasons = F.array_compact(F.array(*flags))
+    return df.select(*inventory_parts.columns, reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
+
+
+def inventory_parts_quarantine(store: TableStore, inventory_parts: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Write valid lines to ``inventory_parts_clean`` and the rest, with reasons, to a quarantine."""
+    from pyspark.sql import functions as F
+
+    from studgrid.operators.sizing import cut_lineage
+
+    checked = cut_lineage(line_reasons(inventory_parts, parents))
+    valid = store.stage(checked.where(F.col("valid")).select(*inventory_parts.columns), "inventory_parts_clean", "create")
+    bad = store.stage(checked.where(~F.col("valid")), "inventory_parts_quarantine", "create")
+    store.commit([valid, bad])
+    return store.read("inventory_parts_clean").select(
+        *inventory_parts.columns, F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid")
+    ).unionByName(store.read("inventory_parts_quarantine"))
+
+
+# Reference SQL (DuckDB dialect) for the line quarantine.
+INVENTORY_PARTS_QUARANTINE_SQL = """
+SELECT *, len(reasons) = 0 AS valid FROM (
+    SELECT ip.*, list_filter([
+        CASE WHEN NOT EXISTS (SELECT 1 FROM inventories i WHERE i.id = ip.inventory_id) THEN 'unknown_inventory' END,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM parts p WHERE p.part_num = ip.part_num) THEN 'unknown_part' END,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM colors c WHERE c.id = ip.color_id) THEN 'unknown_color' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM inventory_parts ip
+)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, hierarchy, learn, loads, mart
+from studgrid.plans import baskets, catalog, hierarchy, learn, loads, mart, refresh
 from studgrid.plans import orphan_jobs
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
@@ -443,3 +443,17 @@ def part_category_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def part_name_clusters(spark: SparkSession, base: str) -> DataFrame:
     return learn.part_name_clusters(read_table(spark, base, "parts"))
+
+
+def warehouse_refresh(spark: SparkSession, base: str, category_name: str = DEFAULT_CATEGORY,
+                      color_name: str = DEFAULT_COLOR) -> DataFrame:
+    t = read_tables(spark, base, ALL_TABLES)
+    return refresh.warehouse_refresh(
+        spark, t, new_run_dir(spark, "warehouse"), category_name, color_name, existing_log=t["report_log"]
+    )
+
+
+def inventory_parts_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ("inventory_parts", "inventories", "parts", "colors"))
+    store = TableStore(spark, new_run_dir(spark, "line-quarantine"))
+    return orphan_jobs.inventory_parts_quarantine(store, t["inventory_parts"], t)

@@ -4,7 +4,7 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, mart, report
+from studgrid.plans import baskets, catalog, mart, orphan_jobs, report
 from studgrid.sources import jdbc
 from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
@@ -59,6 +59,7 @@ CASES = {
     "quantity_outlier_lines": (runs.quantity_outlier_lines, catalog.QUANTITY_OUTLIER_LINES_SQL),
     "approx_heavy_hitter_parts": (runs.approx_heavy_hitter_parts, catalog.APPROX_HEAVY_HITTER_PARTS_SQL),
     "frequent_part_pairs": (runs.frequent_part_pairs, baskets.FREQUENT_PART_PAIRS_SQL),
+    "inventory_parts_quarantine": (runs.inventory_parts_quarantine, orphan_jobs.INVENTORY_PARTS_QUARANTINE_SQL),
     "similar_inventory_pairs": (runs.similar_inventory_pairs, baskets.SIMILAR_INVENTORY_PAIRS_SQL),
     "export_to_relational_db": (runs.export_to_relational_db, jdbc.EXPORT_COLORS_SQL),
     "report_log_stream_latest": (runs.report_log_stream_latest, report_stream.REPORT_LOG_STREAM_LATEST_SQL),
