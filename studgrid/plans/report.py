@@ -260,11 +260,10 @@ def read_report_log_export(spark: SparkSession, path: str) -> DataFrame:
             for h, f in zip(EXPORT_HEADER, LOG_SCHEMA.fields)
         ]
     )
-    df = (
-        spark.read.schema(schema)
-        .options(**{**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"})
-        .csv(path)
-    )
+    # An unquoted empty field is null and a quoted one ("") the empty string:
+    # the null marker is a text that never occurs, so only the former maps to it.
+    read_opts = {**_CSV_OPTIONS, "nullValue": "\u0001\u0002null", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+    df = spark.read.schema(schema).options(**read_opts).csv(path)
     return df.select(*[F.col(h).alias(c) for h, c in zip(EXPORT_HEADER, LOG_SCHEMA.fieldNames())])
 
 

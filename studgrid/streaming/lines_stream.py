@@ -14,7 +14,7 @@ LINE_SPEC = SPECS["inventory_parts"]
 
 def read_lines_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """Parquet line files landing in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(LINE_SPEC.schema()).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(LINE_SPEC.schema()).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -24,7 +24,7 @@ LOG_SCHEMA = SPECS["report_log"].schema()
 
 def read_log_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """The log files landing in ``folder`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
