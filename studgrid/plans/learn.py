@@ -35,25 +35,49 @@ def _features(num_features: int) -> list:
     ]
 
 
+def shape_phrase(text_col: str = "_text"):
+    """The leading words of a name before its first size or number (the shape)."""
+    return F.trim(F.regexp_extract(F.col(text_col), r"^([^0-9]*?)(\s+[0-9(]|$)", 1))
+
+
+def _shape_features(num_features: int) -> list:
+    """Shape words, the whole shape phrase as one term, and marks for prints and patterns."""
+    return [
+        SQLTransformer(
+            statement=(
+                "SELECT *, concat(split(_shape, ' '), array(concat('shape:', _shape)), "
+                "CASE WHEN _text LIKE '%print%' THEN array('mark:print') ELSE array() END, "
+                "CASE WHEN _text LIKE '%pattern%' THEN array('mark:pattern') ELSE array() END) AS _terms "
+                "FROM __THIS__"
+            )
+        ),
+        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
+    ]
+
+
 def holdout_flags(parts: DataFrame) -> DataFrame:
     """``(part_num, _holdout)``: parts whose 0-based position in part-number order is divisible by 5."""
     pos = number_rows(parts.select("part_num"), [F.col("part_num").asc()], id_col="_pos", start=0)
     return pos.select("part_num", (F.col("_pos") % 5 == 0).alias("_holdout"))
 
 
-def part_category_classifier(parts: DataFrame, part_categories: DataFrame, num_features: int = 1 << 16) -> DataFrame:
+def part_category_classifier(parts: DataFrame, part_categories: DataFrame, num_features: int = 1 << 12) -> DataFrame:
     """A predicted category and its probability for every part (multinomial naive Bayes).
 
     Trained on parts outside the holdout whose category exists; predicts
     every part, unknown categories included.
     """
-    data = parts.select("part_num", "part_cat_id", normalized_name().alias("_text")).join(holdout_flags(parts), "part_num")
+    data = (
+        parts.select("part_num", "part_cat_id", normalized_name().alias("_text"))
+        .withColumn("_shape", shape_phrase())
+        .join(holdout_flags(parts), "part_num")
+    )
     known = part_categories.select(F.col("id").alias("part_cat_id"))
     train = data.where(~F.col("_holdout")).join(known, "part_cat_id", "left_semi").withColumn(
         "_label_text", F.col("part_cat_id").cast("string")
     )
     indexer = StringIndexer(inputCol="_label_text", outputCol="_label", stringOrderType="alphabetAsc")
-    pipe = Pipeline(stages=_features(num_features) + [indexer, NaiveBayes(featuresCol="_tf", labelCol="_label", smoothing=0.5)])
+    pipe = Pipeline(stages=_shape_features(num_features) + [indexer, NaiveBayes(featuresCol="_tf", labelCol="_label", smoothing=0.5)])
     model = pipe.fit(train)
     labels = model.stages[-2].labels
     spark = parts.sparkSession
