@@ -7,6 +7,8 @@ current round.  Convergence is tested with a cheap emptiness check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,26 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
         .where(F.col("_s").isNotNull() & F.col("_d").isNotNull())
         .distinct()
     )
-    paths = _ckpt(e.select(F.col("_s").alias("ancestor"), F.col("_d").alias("descendant"), F.lit(1).alias("min_depth")))
-    frontier = paths
+    first = _ckpt(e.select(F.col("_s").alias("ancestor"), F.col("_d").alias("descendant"), F.lit(1).alias("min_depth")))
+    levels = [first]
+    frontier = first
     depth = 1
     while depth < max_rounds:
         depth += 1
+        seen = reduce(lambda a, b: a.unionByName(b), [lv.select("ancestor", "descendant") for lv in levels])
         step = (
             frontier.select("ancestor", F.col("descendant").alias("_s"))
             .join(e, "_s")
             .select("ancestor", F.col("_d").alias("descendant"))
             .distinct()
-            .join(paths.select("ancestor", "descendant"), ["ancestor", "descendant"], "left_anti")
+            .join(seen, ["ancestor", "descendant"], "left_anti")
         )
         new = _ckpt(step.withColumn("min_depth", F.lit(depth)))
         if new.isEmpty():
             break
-        paths = _ckpt(paths.unionByName(new))
+        levels.append(new)
         frontier = new
-    return paths
+    return reduce(lambda a, b: a.unionByName(b), levels)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", a: str = "a", b: str = "b",
@@ -109,7 +113,7 @@ def walk_to_root(tree: DataFrame, id_col: str = "id", parent_col: str = "parent_
             "path",
             F.when(F.col("status") == "cycle", F.slice("path", pos, F.size("path") - pos + 1)).alias("loop"),
         )
-        done = finished if done is None else done.unionByName(finished)
+        done = finished if done is None else _ckpt(done.unionByName(finished))
         state = step.where(F.col("status").isNull()).select(
             "id", F.col("_p").alias("_cur"), F.concat("path", F.array(F.col("_p"))).alias("path")
         )

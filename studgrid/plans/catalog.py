@@ -391,6 +391,40 @@ def sample_lines(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
     return located.where(coin < F.lit(fraction)).select(*df.columns)
 
 
+def color_year_range_check(colors: DataFrame, set_catalog: DataFrame, inventories: DataFrame, inventory_parts: DataFrame) -> DataFrame:
+    """Each color's declared first and last year against the years it is seen in sets.
+
+    A color is seen in a year when a line of that color belongs to an
+    inventory of a catalog set released that year (every version, spares
+    included).  Lines are reduced to (inventory, color) pairs before the
+    joins.  ``status`` is 'unused' (never seen), 'undeclared' (years
+    missing), 'ok' (seen years inside the declared range) or 'outside'.
+    """
+    seen = (
+        inventory_parts.select("inventory_id", "color_id").distinct()
+        .join(inventories.select(F.col("id").alias("inventory_id"), "set_num"), "inventory_id")
+        .join(set_catalog.where(F.col("year").isNotNull()).select("set_num", "year"), "set_num")
+        .groupBy("color_id")
+        .agg(F.min("year").alias("first_seen"), F.max("year").alias("last_seen"))
+    )
+    rows = colors.select(F.col("id").alias("color_id"), "name", "y1", "y2").join(seen, "color_id", "left")
+    status = (
+        F.when(F.col("first_seen").isNull(), F.lit("unused"))
+        .when(F.col("y1").isNull() | F.col("y2").isNull(), F.lit("undeclared"))
+        .when((F.col("first_seen") >= F.col("y1")) & (F.col("last_seen") <= F.col("y2")), F.lit("ok"))
+        .otherwise(F.lit("outside"))
+    )
+    return rows.select(
+        "color_id",
+        "name",
+        F.col("y1").alias("declared_first"),
+        F.col("y2").alias("declared_last"),
+        "first_seen",
+        "last_seen",
+        status.alias("status"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states each job's answer on whole tables; the tests compare the jobs with it.
@@ -585,3 +619,17 @@ SELECT part_cat_id, n,
        CAST(max(quantity) FILTER (WHERE rn = greatest(ceil(0.99 * n), 1)) AS INTEGER) AS p99
 FROM o GROUP BY part_cat_id, n
 """
+
+COLOR_YEAR_RANGE_CHECK_SQL = """
+WITH seen AS (
+    SELECT l.color_id, min(s.year) AS first_seen, max(s.year) AS last_seen
+    FROM (SELECT DISTINCT inventory_id, color_id FROM inventory_parts) l
+    JOIN inventories i ON i.id = l.inventory_id JOIN set_catalog s ON s.set_num = i.set_num
+    WHERE s.year IS NOT NULL GROUP BY l.color_id
+)
+SELECT c.id AS color_id, c.name, c.y1 AS declared_first, c.y2 AS declared_last, first_seen, last_seen,
+       CASE WHEN first_seen IS NULL THEN 'unused'
+            WHEN c.y1 IS NULL OR c.y2 IS NULL THEN 'undeclared'
+            WHEN first_seen >= c.y1 AND last_seen <= c.y2 THEN 'ok' ELSE 'outside' END AS status
+FROM colors c LEFT JOIN seen ON seen.color_id = c.id
+"""

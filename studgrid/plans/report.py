@@ -118,13 +118,15 @@ def approx_category_color_report(
 ) -> DataFrame:
     """Estimated distinct parts per (category, color), by HyperLogLog++ sketches.
 
-    Lines are joined to their part's category and sketched per pair without
-    an exact distinct step; ``rsd`` is the sketch's relative standard error.
+    Lines are first collapsed by (part, color) with partial aggregation, so
+    the join to the parts table sees one row per pair however hot a part
+    is; each (category, color) is then sketched with relative standard
+    error ``rsd``.
     """
     known_parts = parts.select("part_num", F.col("part_cat_id").alias("category_id"))
     cats = bounded_broadcast(part_categories.select(F.col("id").alias("category_id")))
     cols = bounded_broadcast(colors.select(F.col("id").alias("color_id")))
-    lines = inventory_parts.select("part_num", "color_id").join(cols, "color_id", "left_semi")
+    lines = inventory_parts.join(cols, "color_id", "left_semi").groupBy("part_num", "color_id").agg(F.count("*").alias("_n"))
     return (
         lines.join(known_parts, "part_num")
         .join(cats, "category_id", "left_semi")

@@ -457,3 +457,7 @@ def inventory_parts_quarantine(spark: SparkSession, base: str) -> DataFrame:
     t = read_tables(spark, base, ("inventory_parts", "inventories", "parts", "colors"))
     store = TableStore(spark, new_run_dir(spark, "line-quarantine"))
     return orphan_jobs.inventory_parts_quarantine(store, t["inventory_parts"], t)
+
+
+def color_year_range_check(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.color_year_range_check(*_t(spark, base, "colors", "set_catalog", "inventories", "inventory_parts"))

@@ -138,3 +138,29 @@ class TableStore:
         s = self.stage(df, name, mode)
         self.commit([s])
         return s.n_rows
+
+
+def declare_tables(store: TableStore, specs) -> None:
+    """Create empty typed tables for every spec, all in one commit (fails if any exists)."""
+    spark = store.spark
+    store.commit([store.stage(spark.createDataFrame([], s.schema()), s.name, "create") for s in specs])
+
+
+def create_table_if_absent(store: TableStore, spec) -> bool:
+    """Create an empty typed table unless it exists; existing rows survive. True if created."""
+    if store.exists(spec.name):
+        return False
+    store.write(store.spark.createDataFrame([], spec.schema()), spec.name, "create")
+    return True
+
+
+def insert_select(store: TableStore, df: DataFrame, table: str, columns: list[str]) -> int:
+    """Append ``df``'s rows to the listed columns of ``table`` (by name, not position)."""
+    current = store.read(table)
+    missing = [c for c in current.columns if c not in columns]
+    from pyspark.sql import functions as F
+
+    rows = df.select(*columns)
+    for c in missing:
+        rows = rows.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
+    return store.write(rows.select(*current.columns), table, "append")

@@ -59,6 +59,7 @@ CASES = {
     "quantity_outlier_lines": (runs.quantity_outlier_lines, catalog.QUANTITY_OUTLIER_LINES_SQL),
     "approx_heavy_hitter_parts": (runs.approx_heavy_hitter_parts, catalog.APPROX_HEAVY_HITTER_PARTS_SQL),
     "frequent_part_pairs": (runs.frequent_part_pairs, baskets.FREQUENT_PART_PAIRS_SQL),
+    "color_year_range_check": (runs.color_year_range_check, catalog.COLOR_YEAR_RANGE_CHECK_SQL),
     "inventory_parts_quarantine": (runs.inventory_parts_quarantine, orphan_jobs.INVENTORY_PARTS_QUARANTINE_SQL),
     "similar_inventory_pairs": (runs.similar_inventory_pairs, baskets.SIMILAR_INVENTORY_PAIRS_SQL),
     "export_to_relational_db": (runs.export_to_relational_db, jdbc.EXPORT_COLORS_SQL),
