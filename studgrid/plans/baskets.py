@@ -92,11 +92,21 @@ def part_recommendations(
     )
 
 
+# Fixed fractions at which each set's item ranks are sketched; the prefix
+# bound of a set is read at the smallest fraction that covers its prefix.
+_PREFIX_FRACTIONS = [round(0.01 * i, 2) for i in range(1, 21)] + [round(0.05 * i, 2) for i in range(5, 21)]
+_SKETCH_ACCURACY = 10_000
+
+
 def similar_inventory_pairs(inventory_parts: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Inventory pairs whose (part, color) sets have Jaccard similarity >= ``threshold``.
 
     Exact: every qualifying pair is found (prefix filtering), and the
-    reported Jaccard value is computed from the true intersection.
+    reported Jaccard value is computed from the true intersection.  A set's
+    prefix is taken as its items whose global rank is at most an upper bound
+    of the rank of its ``p``-th rarest item, read from a mergeable quantile
+    sketch of the set's item ranks (rank error at most ``n / accuracy``), so
+    no set is ever sorted in one task and the prefix is never too short.
     """
     items = (
         inventory_parts.where(F.col("inventory_id").isNotNull())
@@ -106,16 +116,20 @@ def similar_inventory_pairs(inventory_parts: DataFrame, threshold: float = 0.9)
     items = cut_lineage(items)
     freq = items.groupBy("item").agg(F.count("*").alias("_f"))
     ranked = number_rows(freq, [F.col("_f").asc(), F.col("item").asc()], id_col="_rank")
-    sized = items.join(ranked.select("item", "_rank"), "item")
-    sizes = items.groupBy("inventory_id").agg(F.count("*").alias("_n"))
+    with_rank = cut_lineage(items.join(ranked.select("item", "_rank"), "item"))
     t = F.lit(str(threshold)).cast("decimal(12,10)")
-    w = Window.partitionBy("inventory_id").orderBy("_rank")
-    prefix = (
-        sized.join(sizes, "inventory_id")
-        .withColumn("_pos", F.row_number().over(w))
-        .where(F.col("_pos") <= F.col("_n") - F.ceil(t * F.col("_n")) + 1)
-        .select("inventory_id", "_rank", "_n")
+    fractions = F.array(*[F.lit(q) for q in _PREFIX_FRACTIONS])
+    stats = with_rank.groupBy("inventory_id").agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx("_rank", _PREFIX_FRACTIONS, _SKETCH_ACCURACY).alias("_q"),
     )
+    need = (F.col("_n") - F.ceil(t * F.col("_n")) + 1) / F.col("_n") + F.lit(2.0 / _SKETCH_ACCURACY)
+    first_cover = F.array_position(F.transform(fractions, lambda q: q >= need), True)
+    bound = F.when(first_cover > 0, F.element_at("_q", first_cover.cast("int"))).otherwise(F.lit(None))
+    limits = stats.select("inventory_id", "_n", bound.alias("_bound"))
+    prefix = with_rank.join(limits, "inventory_id").where(
+        F.col("_bound").isNull() | (F.col("_rank") <= F.col("_bound"))
+    ).select("inventory_id", "_rank", "_n")
     a = prefix.select(F.col("inventory_id").alias("inventory_a"), "_rank", F.col("_n").alias("_na"))
     b = prefix.select(F.col("inventory_id").alias("inventory_b"), "_rank", F.col("_n").alias("_nb"))
     candidates = (

@@ -106,13 +106,17 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def stage(self, df: DataFrame, name: str, op: str = "overwrite") -> Staged:
-        """Write ``df`` to a new version folder without publishing it."""
+    def stage(self, df: DataFrame, name: str, op: str = "overwrite", count: bool = True) -> Staged:
+        """Write ``df`` to a new version folder without publishing it.
+
+        The row count is read from the written files' footers unless
+        ``count`` is false (then it is recorded as -1).
+        """
         if op not in ("create", "append", "overwrite"):
             raise ValueError(f"unknown write mode {op}")
         path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        n = self.spark.read.parquet(path).count()
+        n = self.spark.read.parquet(path).count() if count else -1
         return Staged(name, path, n, op)
 
     def commit(self, staged: list[Staged]) -> None:

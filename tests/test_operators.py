@@ -70,3 +70,34 @@ def test_sample_is_reproducible_and_within_bounds(spark):
         assert abs(k_by_color[c] - f * n) <= 4 * math.sqrt(n * f * (1 - f)) + 1
     other = runs.sampled_inventory_lines(spark, base, 0.05, 12)
     assert sorted(map(repr, other.collect())) != sorted(map(repr, a.collect()))
+
+
+def test_similar_pairs_match_brute_force_on_near_copies(spark):
+    from studgrid.plans.baskets import similar_inventory_pairs
+
+    rnd = random.Random(9)
+    sets = {}
+    for inv in range(60):
+        base = rnd.sample(range(40), rnd.randint(5, 25))
+        sets[inv] = set(base)
+        if inv % 3 == 0:
+            copy = set(base)
+            if rnd.random() < 0.5 and len(copy) > 1:
+                copy.discard(next(iter(copy)))
+            if rnd.random() < 0.5:
+                copy.add(100 + inv)
+            sets[1000 + inv] = copy
+    rows = [(i, f"p{x}", x % 3, 1, False, None) for i, s in sets.items() for x in s]
+    rows += rows[:10]  # repeated lines do not change contents
+    df = spark.createDataFrame(rows, "inventory_id long, part_num string, color_id long, quantity int, is_spare boolean, img_url string")
+    got = {(r.inventory_a, r.inventory_b): r.jaccard for r in similar_inventory_pairs(df).collect()}
+    want = {}
+    ids = sorted(sets)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            inter = len(sets[a] & sets[b])
+            jac = inter / len(sets[a] | sets[b])
+            if jac >= 0.9:
+                want[(a, b)] = jac
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k]) for k in want)
