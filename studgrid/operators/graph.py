@@ -92,7 +92,7 @@ def walk_to_root(tree: DataFrame, id_col: str = "id", parent_col: str = "parent_
     """
     links = tree.select(F.col(id_col).alias("_cur"), F.col(parent_col).alias("_p"))
     ids = tree.select(F.col(id_col).alias("_p")).distinct().withColumn("_exists", F.lit(True))
-    nodes_info = bounded_broadcast(links.join(ids, "_p", "left"), 5_000_000)
+    nodes_info = bounded_broadcast(links.join(ids, "_p", "left"), 1_000_000)
     state = tree.select(
         F.col(id_col).alias("id"), F.col(id_col).alias("_cur"), F.array(F.col(id_col)).alias("path")
     )

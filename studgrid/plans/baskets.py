@@ -81,7 +81,7 @@ def part_recommendations(
     held = baskets(inventory_parts)
     cand = (
         held.withColumnRenamed("part_num", "_from")
-        .join(bounded_broadcast(rules, 5_000_000), "_from")
+        .join(bounded_broadcast(rules, 1_000_000), "_from")
         .groupBy("inventory_id", "part_num")
         .agg(F.max("score").alias("score"))
         .join(held, ["inventory_id", "part_num"], "left_anti")
