@@ -305,13 +305,13 @@ def report_value_forecast(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the report jobs at their default
-# parameters: category "Banner Pieces", color "Deep Thistle".
+# parameters: category "Plate Pieces", color "Vivid Walnut".
 
 CATEGORY_COLOR_REPORT_SQL = """
 SELECT CAST(count(DISTINCT ip.part_num) AS INTEGER) AS part_count
 FROM inventory_parts ip JOIN parts p ON ip.part_num = p.part_num
-WHERE p.part_cat_id = (SELECT id FROM part_categories WHERE lower(rtrim(name)) = lower(rtrim('Banner Pieces')))
-  AND ip.color_id = (SELECT id FROM colors WHERE lower(rtrim(name)) = lower(rtrim('Deep Thistle')))
+WHERE p.part_cat_id = (SELECT id FROM part_categories WHERE lower(rtrim(name)) = lower(rtrim('Plate Pieces')))
+  AND ip.color_id = (SELECT id FROM colors WHERE lower(rtrim(name)) = lower(rtrim('Vivid Walnut')))
 """
 
 CATEGORY_COLOR_REPORT_MATRIX_SQL = """
@@ -323,7 +323,7 @@ GROUP BY p.part_cat_id, pc.name, ip.color_id, c.name
 """
 
 RESOLVE_COLOR_NAME_SQL = """
-SELECT (SELECT id FROM colors WHERE lower(rtrim(name)) = lower(rtrim('Deep Thistle'))) AS id
+SELECT (SELECT id FROM colors WHERE lower(rtrim(name)) = lower(rtrim('Vivid Walnut'))) AS id
 """
 
 REPORT_HISTORY_SQL = """

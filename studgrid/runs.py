@@ -21,10 +21,10 @@ from studgrid.streaming import lines_stream, report_stream
 from studgrid.sources.store import TableStore
 from studgrid.sources.tables import read_table, read_tables
 
-# The report the daily job runs by default: the category and color of the
-# most frequent report in the shipped log.
-DEFAULT_CATEGORY = "Banner Pieces"
-DEFAULT_COLOR = "Deep Thistle"
+# The report the daily job runs by default: plates in the catalog's most
+# used color.
+DEFAULT_CATEGORY = "Plate Pieces"
+DEFAULT_COLOR = "Vivid Walnut"
 
 
 def _t(spark, base, *names):
