@@ -9,7 +9,7 @@ on, and partial aggregation absorbs the hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studgrid.operators.ranking import (
@@ -112,10 +112,10 @@ def color_trend_by_year(set_catalog: DataFrame, inventories: DataFrame, inventor
         .groupBy("year", "color_id")
         .agg(F.count_distinct("set_num").alias("n_sets"), F.sum("q").cast("bigint").alias("quantity"))
     )
-    year_totals = by_year_color.groupBy("year").agg(F.sum("quantity").alias("_year_q"))
-    share = F.when(F.col("_year_q") != 0, F.col("quantity") / F.col("_year_q"))
-    return by_year_color.join(year_totals, "year").select(
-        "year", "color_id", "n_sets", "quantity", share.alias("share")
+    # A year holds at most one row per color, so this window stays small.
+    year_q = F.sum("quantity").over(Window.partitionBy("year"))
+    return by_year_color.select(
+        "year", "color_id", "n_sets", "quantity", F.when(year_q != 0, F.col("quantity") / year_q).alias("share")
     )
 
 
