@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studgrid.operators.sizing import without_matches
 from studgrid.model import COMPOSITE_KEYS, LINKS, SINGLE_KEYS, Link, length_limits, required_columns
 
 
@@ -111,8 +112,8 @@ def orphan_key_counts(child: DataFrame, child_col: str, parent: DataFrame, paren
         .groupBy(F.col(child_col).alias("_key"))
         .agg(F.count("*").alias("n_rows"))
     )
-    parents = parent.select(F.col(parent_col).alias("_key")).where(F.col("_key").isNotNull())
-    return keys.join(parents, "_key", "left_anti")
+    parents = parent.select(F.col(parent_col).alias("_key"))
+    return without_matches(keys, parents, ["_key"])
 
 
 def check_link(tables: dict[str, DataFrame], link: Link) -> DataFrame:

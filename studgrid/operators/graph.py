@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studgrid.operators.sizing import bounded_broadcast
+from studgrid.operators.sizing import bounded_broadcast, without_matches
 from studgrid.operators.sizing import cut_lineage as _ckpt
 
 
@@ -36,13 +36,13 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     while depth < max_rounds:
         depth += 1
         seen = reduce(lambda a, b: a.unionByName(b), [lv.select("ancestor", "descendant") for lv in levels])
-        step = (
+        reached = (
             frontier.select("ancestor", F.col("descendant").alias("_s"))
             .join(e, "_s")
             .select("ancestor", F.col("_d").alias("descendant"))
             .distinct()
-            .join(seen, ["ancestor", "descendant"], "left_anti")
         )
+        step = without_matches(reached, seen, ["ancestor", "descendant"])
         new = _ckpt(step.withColumn("min_depth", F.lit(depth)))
         if new.isEmpty():
             break

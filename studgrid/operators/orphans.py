@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studgrid.functions import trimmed_key
 from studgrid.operators.constraints import orphan_key_counts
+from studgrid.operators.sizing import without_matches
 
 
 def orphan_set_keys(inventories: DataFrame, set_catalog: DataFrame, minifigs: DataFrame) -> DataFrame:
@@ -17,8 +18,7 @@ def orphan_set_keys(inventories: DataFrame, set_catalog: DataFrame, minifigs: Da
     A null set number is listed as its own value (it matches no set).
     """
     counts = inventories.groupBy("set_num").agg(F.count("*").alias("n_inventories"))
-    sets = set_catalog.select("set_num")
-    orphans = counts.join(sets, "set_num", "left_anti")
+    orphans = without_matches(counts, set_catalog.select("set_num"), ["set_num"])
     figs = minifigs.select(F.col("fig_num").alias("set_num"), F.lit(True).alias("_fig")).where(
         F.col("set_num").isNotNull()
     ).distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studgrid.operators.numbering import number_rows
-from studgrid.operators.sizing import bounded_broadcast, cut_lineage
+from studgrid.operators.sizing import bounded_broadcast, cut_lineage, without_matches
 
 
 def baskets(inventory_parts: DataFrame) -> DataFrame:
@@ -79,13 +79,13 @@ def part_recommendations(
     )
     rules = rules.join(parts.select("part_num"), "part_num", "left_semi")
     held = baskets(inventory_parts)
-    cand = (
+    scored = (
         held.withColumnRenamed("part_num", "_from")
         .join(bounded_broadcast(rules, 1_000_000), "_from")
         .groupBy("inventory_id", "part_num")
         .agg(F.max("score").alias("score"))
-        .join(held, ["inventory_id", "part_num"], "left_anti")
     )
+    cand = without_matches(scored, held, ["inventory_id", "part_num"])
     w = Window.partitionBy("inventory_id").orderBy(F.desc("score"), F.asc("part_num"))
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "inventory_id", "part_num", "score", F.col("rank").cast("int")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studgrid.operators.sizing import without_matches
 from studgrid.operators.ranking import (
     hashed_uniform,
     nearest_rank_values,
@@ -202,7 +203,7 @@ def element_inventory_color_gaps(parts: DataFrame, elements: DataFrame, inventor
         .agg(F.count("*").alias("n_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
         .join(parts.select("part_num"), "part_num", "left_semi")
     )
-    return pairs.join(elements.select("part_num", "color_id"), ["part_num", "color_id"], "left_anti")
+    return without_matches(pairs, elements, ["part_num", "color_id"])
 
 
 def minifig_inventory_summary(minifigs: DataFrame, inventories: DataFrame, inventory_parts: DataFrame) -> DataFrame:

@@ -46,17 +46,14 @@ def line_reasons(inventory_parts: DataFrame, parents: dict[str, DataFrame]) -> D
     """
     from pyspark.sql import functions as F
 
-    from studgrid.operators.sizing import bounded_broadcast, cut_lineage
+    from studgrid.operators.sizing import bounded_broadcast, cut_lineage, without_matches
 
     df = inventory_parts
     flags = []
     for reason, col, parent, pcol in LINE_CHECKS:
-        keys = parents[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
-        bad = cut_lineage(
-            inventory_parts.select(col).where(F.col(col).isNotNull()).distinct()
-            .join(keys, col, "left_anti")
-            .withColumn(f"_{reason}", F.lit(True))
-        )
+        keys = parents[parent].select(F.col(pcol).alias(col))
+        distinct_keys = inventory_parts.select(col).where(F.col(col).isNotNull()).distinct()
+        bad = cut_lineage(without_matches(distinct_keys, keys, [col]).withColumn(f"_{reason}", F.lit(True)))
         df = df.join(bounded_broadcast(bad, 1_000_000), col, "left")
         flags.append(F.when(F.col(col).isNull() | F.col(f"_{reason}").isNotNull(), F.lit(reason)))
     reasons = F.array_compact(F.array(*flags))
