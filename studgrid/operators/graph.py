@@ -42,7 +42,8 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
             .select("ancestor", F.col("_d").alias("descendant"))
             .distinct()
         )
-        step = without_matches(reached, seen, ["ancestor", "descendant"])
+        # Levels hold disjoint pairs, so their union has no repeats.
+        step = without_matches(reached, seen, ["ancestor", "descendant"], right_distinct=True)
         new = _ckpt(step.withColumn("min_depth", F.lit(depth)))
         if new.isEmpty():
             break

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+if TYPE_CHECKING:
+    from studgrid.sources.store import TableStore
+
 RESULT_SCHEMA = "table_name string, column_name string, status string, declared_type string, found_type string"
 
 
@@ -42,3 +48,22 @@ def loadable_tables(report: DataFrame) -> list[str]:
     rows = report.select("table_name", "status").distinct().collect()
     blocked = {r.table_name for r in rows if r.status in ("missing", "type_mismatch")}
     return sorted({r.table_name for r in rows} - blocked)
+
+
+def load_conforming(store: "TableStore", report: DataFrame, extracts: dict[str, DataFrame]) -> list[str]:
+    """Write only the extracts whose columns conform; return their names.
+
+    Columns take their declared names (extracts may differ in case) and extra
+    columns are dropped.
+    """
+    declared_cols: dict[str, list[str]] = {}
+    for r in report.where("status = 'ok'").select("table_name", "column_name").collect():
+        declared_cols.setdefault(r.table_name, []).append(r.column_name)
+    loaded = []
+    for name in loadable_tables(report):
+        df = extracts[name]
+        by_lower = {c.lower(): c for c in df.columns}
+        cols = [F.col(by_lower[c.lower()]).alias(c) for c in declared_cols.get(name, [])]
+        store.write(df.select(*cols), name, "create")
+        loaded.append(name)
+    return loaded

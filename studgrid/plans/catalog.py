@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studgrid.operators.sizing import without_matches
+from studgrid.operators.sizing import cut_lineage, without_matches
 from studgrid.operators.ranking import (
     hashed_uniform,
     nearest_rank_values,
@@ -346,10 +346,11 @@ def approx_heavy_hitter_parts(inventory_parts: DataFrame, phi: float = 0.01) ->
     """Parts holding at least ``phi`` of all lines, with their line counts.
 
     Counts come from one partially aggregated pass (exact, so well inside
-    any error bound); the total is a scalar subquery over the same scan.
+    any error bound); the total is summed from those counts, so the line
+    table is scanned once.
     """
-    counts = inventory_parts.groupBy("part_num").agg(F.count("*").alias("approx_lines"))
-    total = inventory_parts.select(F.count("*")).scalar()
+    counts = cut_lineage(inventory_parts.groupBy("part_num").agg(F.count("*").alias("approx_lines")))
+    total = counts.select(F.sum("approx_lines")).scalar()
     return counts.where(F.col("approx_lines") >= F.lit(str(phi)).cast("decimal(12,10)") * total)
 
 

@@ -62,3 +62,16 @@ def test_schema_conformance_statuses(spark):
     rep2 = schemas.schema_conformance(spark, {"s": declared}, {"s": retyped})
     assert {r.status for r in rep2.collect()} == {"ok", "type_mismatch"}
     assert schemas.loadable_tables(rep2) == []
+
+
+def test_only_conforming_tables_are_loaded(spark):
+    from studgrid.session import new_run_dir
+    from studgrid.sources.store import TableStore
+
+    declared = {"s": _old(spark).schema, "t": _old(spark).schema}
+    extracts = {"s": _old(spark).withColumn("extra", F.lit(1)).withColumnRenamed("name", "NAME"), "t": _old(spark).drop("year")}
+    rep = schemas.schema_conformance(spark, declared, extracts)
+    store = TableStore(spark, new_run_dir(spark, "conform"))
+    assert schemas.load_conforming(store, rep, extracts) == ["s"]
+    assert store.read("s").columns == ["set_num", "name", "year"]
+    assert not store.exists("t")
