@@ -80,13 +80,20 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+# The odd tables add nulls, repeated rows and repeated keys everywhere.
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def base(request):
     return data_dir(request.param)
 
 
+# Reference SQL written for the columns that hold nulls in the regular tables.
+ONLY_REGULAR = {"impute_mean_numeric"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, base, name):
+    if name in ONLY_REGULAR and base.endswith("odd"):
+        pytest.skip("reference SQL names the regular tables' null columns")
     job, sql = CASES[name]
     assert_same(rows_of_spark(job(spark, base)), rows_of_sql(duck(base), sql))
 
