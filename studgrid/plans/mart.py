@@ -241,3 +241,21 @@ PARTS_WITH_ELEMENT_COLORS_SQL = """
 SELECT p.part_num, p.name, p.part_cat_id, e.element_id, e.color_id
 FROM parts p LEFT JOIN elements e ON e.part_num = p.part_num
 """
+
+BUILD_MART_SQL = f"""
+WITH f AS ({_FACT_ROWS}),
+dc AS (SELECT count(*) AS n,
+              count(*) FILTER (WHERE c.id IS NULL OR (SELECT count(*) FROM colors d WHERE d.id = c.id) > 1) AS bad
+       FROM colors c),
+dk AS (SELECT count(*) AS n,
+              count(*) FILTER (WHERE k.id IS NULL OR (SELECT count(*) FROM part_categories d WHERE d.id = k.id) > 1) AS bad
+       FROM part_categories k),
+df AS (SELECT count(*) AS n,
+              count(*) FILTER (WHERE (f.color_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM colors c WHERE c.id = f.color_id))
+                                  OR (f.category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM part_categories k WHERE k.id = f.category_id))) AS bad
+       FROM f),
+ok AS (SELECT (SELECT bad FROM dc) + (SELECT bad FROM dk) + (SELECT bad FROM df) = 0 AS published)
+SELECT 'dim_color' AS table_name, n AS n_rows, bad AS n_violations, (SELECT published FROM ok) AS published FROM dc
+UNION ALL SELECT 'dim_category', n, bad, (SELECT published FROM ok) FROM dk
+UNION ALL SELECT 'fact_parts', n, bad, (SELECT published FROM ok) FROM df
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, mart, orphan_jobs, report
+from studgrid.plans import baskets, catalog, loads, mart, orphan_jobs, report
 from studgrid.sources import jdbc
 from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
@@ -60,6 +60,11 @@ CASES = {
     "approx_heavy_hitter_parts": (runs.approx_heavy_hitter_parts, catalog.APPROX_HEAVY_HITTER_PARTS_SQL),
     "frequent_part_pairs": (runs.frequent_part_pairs, baskets.FREQUENT_PART_PAIRS_SQL),
     "color_year_range_check": (runs.color_year_range_check, catalog.COLOR_YEAR_RANGE_CHECK_SQL),
+    "build_mart": (runs.build_mart, mart.BUILD_MART_SQL),
+    "load_folder_isolated": (runs.load_folder_isolated, loads.LOAD_FOLDER_ISOLATED_SQL),
+    "load_resume_after_stop": (runs.load_resume_after_stop, loads.LOAD_RESUME_FRESH_SQL),
+    "clean_source_tables": (runs.clean_source_tables, loads.CLEAN_SOURCE_TABLES_SQL),
+    "load_direct": (runs.load_direct, loads.LOAD_DIRECT_SQL),
     "inventory_parts_quarantine": (runs.inventory_parts_quarantine, orphan_jobs.INVENTORY_PARTS_QUARANTINE_SQL),
     "similar_inventory_pairs": (runs.similar_inventory_pairs, baskets.SIMILAR_INVENTORY_PAIRS_SQL),
     "export_to_relational_db": (runs.export_to_relational_db, jdbc.EXPORT_COLORS_SQL),
