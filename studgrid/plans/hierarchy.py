@@ -165,3 +165,53 @@ def nested_set_part_explosion(
     return done.unionByName(stuck).where(F.col("inventory_id").isNotNull()).select(
         "set_num", "direct_parts", F.col("total_parts").cast("bigint"), F.col("depth").cast("int")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the parent walk as a recursive query that
+# stops at a root, a missing parent or a repeated theme.
+
+_THEME_WALK = """
+WITH RECURSIVE w(id, cur, path, status, nxt) AS (
+    SELECT id, id, [id], CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT) FROM themes
+    UNION ALL
+    SELECT w.id,
+           CASE WHEN s.st IS NULL THEN t.parent_id ELSE w.cur END,
+           CASE WHEN s.st IS NULL THEN list_append(w.path, t.parent_id) ELSE w.path END,
+           s.st,
+           t.parent_id
+    FROM w
+    JOIN themes t ON t.id = w.cur
+    LEFT JOIN themes p ON p.id = t.parent_id
+    CROSS JOIN LATERAL (
+        SELECT CASE WHEN t.parent_id IS NULL THEN 'ok'
+                    WHEN p.id IS NULL THEN 'orphan'
+                    WHEN list_contains(w.path, t.parent_id) THEN 'cycle' END AS st
+    ) s
+    WHERE w.status IS NULL
+)
+SELECT id, status, path, nxt FROM w WHERE status IS NOT NULL
+"""
+
+THEME_TREE_PATHS_SQL = f"""
+SELECT id, status,
+       CASE WHEN status <> 'cycle' THEN path[-1] END AS root_id,
+       CASE WHEN status <> 'cycle' THEN CAST(len(path) - 1 AS INTEGER) END AS depth,
+       CASE WHEN status <> 'cycle' THEN list_reverse(path) END AS path_ids
+FROM ({_THEME_WALK})
+"""
+
+THEME_CYCLES_SQL = f"""
+SELECT DISTINCT m[1] AS cycle_id, m AS member_ids, CAST(len(m) AS INTEGER) AS cycle_length
+FROM (SELECT list_sort(list_slice(path, list_position(path, nxt), len(path))) AS m
+      FROM ({_THEME_WALK}) WHERE status = 'cycle')
+"""
+
+THEME_ROLLUP_SET_TOTALS_SQL = f"""
+WITH member AS (SELECT DISTINCT id AS theme_id, unnest(path) AS ancestor FROM ({_THEME_WALK})),
+per AS (SELECT theme_id, count(*) AS n, sum(num_parts) AS p FROM set_catalog GROUP BY 1),
+sub AS (SELECT m.ancestor, sum(per.n) AS n, sum(per.p) AS p FROM member m JOIN per ON per.theme_id = m.theme_id GROUP BY 1)
+SELECT t.id AS theme_id, coalesce(per.n, 0) AS n_sets_direct, CAST(coalesce(sub.n, 0) AS BIGINT) AS n_sets_subtree,
+       CAST(coalesce(sub.p, 0) AS BIGINT) AS declared_parts_subtree
+FROM themes t LEFT JOIN per ON per.theme_id = t.id LEFT JOIN sub ON sub.ancestor = t.id
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, loads, mart, orphan_jobs, report
+from studgrid.plans import baskets, catalog, hierarchy, loads, mart, orphan_jobs, report
 from studgrid.sources import jdbc
 from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
@@ -61,6 +61,9 @@ CASES = {
     "frequent_part_pairs": (runs.frequent_part_pairs, baskets.FREQUENT_PART_PAIRS_SQL),
     "color_year_range_check": (runs.color_year_range_check, catalog.COLOR_YEAR_RANGE_CHECK_SQL),
     "build_mart": (runs.build_mart, mart.BUILD_MART_SQL),
+    "theme_tree_paths": (runs.theme_tree_paths, hierarchy.THEME_TREE_PATHS_SQL),
+    "theme_cycles": (runs.theme_cycles, hierarchy.THEME_CYCLES_SQL),
+    "theme_rollup_set_totals": (runs.theme_rollup_set_totals, hierarchy.THEME_ROLLUP_SET_TOTALS_SQL),
     "load_folder_isolated": (runs.load_folder_isolated, loads.LOAD_FOLDER_ISOLATED_SQL),
     "load_resume_after_stop": (runs.load_resume_after_stop, loads.LOAD_RESUME_FRESH_SQL),
     "clean_source_tables": (runs.clean_source_tables, loads.CLEAN_SOURCE_TABLES_SQL),
