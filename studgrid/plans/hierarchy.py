@@ -215,3 +215,16 @@ SELECT t.id AS theme_id, coalesce(per.n, 0) AS n_sets_direct, CAST(coalesce(sub.
        CAST(coalesce(sub.p, 0) AS BIGINT) AS declared_parts_subtree
 FROM themes t LEFT JOIN per ON per.theme_id = t.id LEFT JOIN sub ON sub.ancestor = t.id
 """
+
+PART_VARIANT_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+    SELECT child_part_num AS a, parent_part_num AS b FROM part_relationships
+    WHERE child_part_num IN (SELECT part_num FROM parts) AND parent_part_num IN (SELECT part_num FROM parts)
+    UNION SELECT parent_part_num, child_part_num FROM part_relationships
+    WHERE child_part_num IN (SELECT part_num FROM parts) AND parent_part_num IN (SELECT part_num FROM parts)
+), r(n, m) AS (
+    SELECT part_num, part_num FROM parts
+    UNION SELECT r.n, e.b FROM r JOIN e ON e.a = r.m
+)
+SELECT n AS part_num, min(m) AS group_id, count(*) AS group_size FROM r GROUP BY n
+"""

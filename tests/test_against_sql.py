@@ -63,6 +63,7 @@ CASES = {
     "build_mart": (runs.build_mart, mart.BUILD_MART_SQL),
     "theme_tree_paths": (runs.theme_tree_paths, hierarchy.THEME_TREE_PATHS_SQL),
     "theme_cycles": (runs.theme_cycles, hierarchy.THEME_CYCLES_SQL),
+    "part_variant_groups": (runs.part_variant_groups, hierarchy.PART_VARIANT_GROUPS_SQL),
     "theme_rollup_set_totals": (runs.theme_rollup_set_totals, hierarchy.THEME_ROLLUP_SET_TOTALS_SQL),
     "load_folder_isolated": (runs.load_folder_isolated, loads.LOAD_FOLDER_ISOLATED_SQL),
     "load_resume_after_stop": (runs.load_resume_after_stop, loads.LOAD_RESUME_FRESH_SQL),
