@@ -228,3 +228,55 @@ WITH RECURSIVE e AS (
 )
 SELECT n AS part_num, min(m) AS group_id, count(*) AS group_size FROM r GROUP BY n
 """
+
+# Breadth-first: each round extends only the pairs found in the round before
+# and keeps pairs not yet reached, so a pair's first depth is its shortest.
+PART_RELATIONSHIP_CLOSURE_SQL = """
+WITH RECURSIVE e AS (
+    SELECT DISTINCT parent_part_num AS a, child_part_num AS d FROM part_relationships
+    WHERE parent_part_num IS NOT NULL AND child_part_num IS NOT NULL
+), r(ancestor, descendant, min_depth) USING KEY (ancestor, descendant) AS (
+    SELECT a, d, 1 FROM e
+    UNION
+    SELECT r.ancestor, e.d, r.min_depth + 1 FROM r JOIN e ON e.a = r.descendant
+    WHERE NOT EXISTS (SELECT 1 FROM recurring.r x WHERE x.ancestor = r.ancestor AND x.descendant = e.d)
+)
+SELECT ancestor, descendant, CAST(min(min_depth) AS INTEGER) AS min_depth FROM r GROUP BY 1, 2
+"""
+
+NESTED_SET_PART_EXPLOSION_SQL = """
+WITH RECURSIVE lat AS (
+    SELECT set_num, id FROM (
+        SELECT i.*, row_number() OVER (PARTITION BY set_num ORDER BY version DESC NULLS LAST, id DESC) AS rn
+        FROM inventories i WHERE set_num IN (SELECT set_num FROM set_catalog)
+    ) WHERE rn = 1
+), direct AS (
+    SELECT s.set_num, l.id AS inv,
+           CAST(coalesce((SELECT sum(ip.quantity) FROM inventory_parts ip
+                          WHERE ip.inventory_id = l.id AND ip.is_spare = false AND ip.quantity IS NOT NULL), 0) AS BIGINT) AS d
+    FROM (SELECT DISTINCT set_num FROM set_catalog) s LEFT JOIN lat l ON l.set_num = s.set_num
+), edges AS (
+    SELECT l.set_num AS s, x.set_num AS c, coalesce(sum(x.quantity), 0) AS m
+    FROM inventory_sets x JOIN lat l ON l.id = x.inventory_id
+    WHERE x.set_num IN (SELECT set_num FROM set_catalog)
+    GROUP BY 1, 2
+), reach(a, d) USING KEY (a, d) AS (
+    SELECT s, c FROM edges
+    UNION
+    SELECT r.a, e.c FROM reach r JOIN edges e ON e.s = r.d
+    WHERE NOT EXISTS (SELECT 1 FROM recurring.reach x WHERE x.a = r.a AND x.d = e.c)
+), cyclic AS (SELECT a FROM reach WHERE a = d),
+bad AS (SELECT a FROM cyclic UNION SELECT r.a FROM reach r JOIN cyclic c ON c.a = r.d),
+paths(root, node, mult, len) AS (
+    SELECT set_num, set_num, CAST(1 AS HUGEINT), 0 FROM direct WHERE set_num NOT IN (SELECT a FROM bad)
+    UNION ALL
+    SELECT p.root, e.c, p.mult * e.m, p.len + 1 FROM paths p JOIN edges e ON e.s = p.node
+),
+totals AS (
+    SELECT p.root, sum(p.mult * d.d) AS total, max(p.len) AS depth
+    FROM paths p JOIN direct d ON d.set_num = p.node GROUP BY p.root
+)
+SELECT d.set_num, d.d AS direct_parts, CAST(t.total AS BIGINT) AS total_parts, CAST(t.depth AS INTEGER) AS depth
+FROM direct d LEFT JOIN totals t ON t.root = d.set_num
+WHERE d.inv IS NOT NULL
+"""

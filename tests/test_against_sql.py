@@ -64,6 +64,8 @@ CASES = {
     "theme_tree_paths": (runs.theme_tree_paths, hierarchy.THEME_TREE_PATHS_SQL),
     "theme_cycles": (runs.theme_cycles, hierarchy.THEME_CYCLES_SQL),
     "part_variant_groups": (runs.part_variant_groups, hierarchy.PART_VARIANT_GROUPS_SQL),
+    "part_relationship_closure": (runs.part_relationship_closure, hierarchy.PART_RELATIONSHIP_CLOSURE_SQL),
+    "nested_set_part_explosion": (runs.nested_set_part_explosion, hierarchy.NESTED_SET_PART_EXPLOSION_SQL),
     "theme_rollup_set_totals": (runs.theme_rollup_set_totals, hierarchy.THEME_ROLLUP_SET_TOTALS_SQL),
     "load_folder_isolated": (runs.load_folder_isolated, loads.LOAD_FOLDER_ISOLATED_SQL),
     "load_resume_after_stop": (runs.load_resume_after_stop, loads.LOAD_RESUME_FRESH_SQL),
