@@ -18,7 +18,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -133,7 +133,7 @@ class TableStore:
         frame = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("append").json(self._commit_dir)
         if self._log is not None:
-            self._log.extend(frame.collect())
+            self._log.extend(Row(**dict(zip(_COMMIT_SCHEMA.fieldNames(), r))) for r in rows)
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> int:
         """Stage and commit one table; returns the number of rows written."""
