@@ -97,3 +97,26 @@ def test_phased_rejects_repeated_keys(spark):
     out = loads.load_phased({"themes": themes}, target).collect()[0]
     assert (out.n_input, out.n_rejected, out.n_loaded, out.published) == (4, 2, 2, True)
     assert target.read("quarantine_themes").count() == 2
+
+
+def test_one_broken_file_does_not_stop_the_rest(spark):
+    folder = _folder(spark)
+    # A made-up corrupt extract: text where Parquet is expected.
+    with open(os.path.join(local_path(folder), "minifigs.parquet"), "w") as fh:
+        fh.write("this is not parquet\n")
+    target = TableStore(spark, new_run_dir(spark, "target"))
+    out = {r.table_name: r for r in loads.load_folder_isolated(spark, folder, target, "create").collect()}
+    assert out["minifigs"].status == "failed" and out["minifigs"].n_rows == 0 and out["minifigs"].error
+    assert all(out[n].status == "loaded" for n in ("colors", "part_categories", "themes"))
+    assert not target.exists("minifigs")
+
+
+def test_direct_load_never_replaces_an_existing_table(spark):
+    tables = {n: spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet") for n in ("colors", "part_categories")}
+    root = new_run_dir(spark, "direct")
+    target = TableStore(spark, root + "/source")
+    target.write(tables["colors"].limit(3), "colors", "create")
+    out = {r.table_name: r for r in loads.load_direct(tables, TableStore(spark, root + "/staging"), target).collect()}
+    assert out["colors"].published is False and out["colors"].n_key_violations == 0
+    assert out["part_categories"].published is True
+    assert target.read("colors").count() == 3
