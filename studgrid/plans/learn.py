@@ -126,3 +126,21 @@ def part_name_clusters(parts: DataFrame, k: int | None = None, num_features: int
             F.concat_ws(" ", F.transform("_top", lambda s: s["w"])).alias("cluster_terms"),
         )
     )
+
+
+def part_category_review(parts: DataFrame, part_categories: DataFrame, min_confidence: float = 0.8) -> DataFrame:
+    """Parts whose name points to another category with high confidence, for a catalog review.
+
+    Includes parts whose category id names no category.  Returns the
+    assigned and the predicted category with the prediction's confidence.
+    """
+    pred = part_category_classifier(parts, part_categories)
+    return (
+        parts.select("part_num", "name", "part_cat_id")
+        .join(pred, "part_num")
+        .where(
+            (F.col("confidence") >= F.lit(min_confidence))
+            & (F.col("part_cat_id").isNull() | (F.col("part_cat_id") != F.col("predicted_cat_id")))
+        )
+        .select("part_num", "name", "part_cat_id", "predicted_cat_id", "confidence")
+    )

@@ -543,3 +543,8 @@ def inventory_parts_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def color_year_range_check(spark: SparkSession, base: str) -> DataFrame:
     """Each color's declared first and last year against the years it is seen in sets."""
     return catalog.color_year_range_check(*_t(spark, base, "colors", "set_catalog", "inventories", "inventory_parts"))
+
+
+def part_category_review(spark: SparkSession, base: str, min_confidence: float = 0.8) -> DataFrame:
+    """Parts whose name points to another category with high confidence, for a catalog review."""
+    return learn.part_category_review(*_t(spark, base, "parts", "part_categories"), min_confidence)

@@ -34,3 +34,12 @@ def test_clusters_cover_every_part_once(spark):
     assert out.count() == parts.count() == out.select("part_num").distinct().count()
     sizes = out.groupBy("cluster_id").agg(F.count("*").alias("n"), F.first("cluster_size").alias("s"))
     assert sizes.where("n != s").count() == 0
+
+
+def test_review_lists_confident_disagreements(spark):
+    base = data_dir("sf0.01")
+    review = runs.part_category_review(spark, base)
+    rows = review.collect()
+    assert rows and all(r.confidence >= 0.8 and r.part_cat_id != r.predicted_cat_id for r in rows)
+    pred = {r.part_num: r.predicted_cat_id for r in runs.part_category_classifier(spark, base).collect()}
+    assert all(pred[r.part_num] == r.predicted_cat_id for r in rows)
