@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from studgrid.functions import name_equals, report_key
 from studgrid.model import SPECS
-from studgrid.operators.sizing import bounded_broadcast
+from studgrid.operators.sizing import bounded_broadcast, cut_lineage
 from studgrid.sources.store import TableStore
 
 
@@ -200,9 +200,10 @@ def report_latest_per_name(log: DataFrame) -> DataFrame:
     """Each report's last run, the value of the run before it, and its run count.
 
     Two partial aggregations replace a window over each report's history,
-    so a report holding a large share of the log is never sorted in one task.
+    so a report holding a large share of the log is never sorted in one task;
+    the deduplicated runs are materialised once and read by both.
     """
-    runs = _runs(log)
+    runs = cut_lineage(_runs(log))
     order = F.struct("report_date", "log_id", "result_value")
     last = runs.groupBy("report_key").agg(
         F.max(order).alias("last"), F.count("*").alias("n_runs")
