@@ -71,7 +71,8 @@ def fact_parts(
     joins use the part number, and rows are numbered by part number and
     color (nulls first) without a global window.
     """
-    colors = elements.select("part_num", "color_id").distinct()
+    # Partitioned by part number once: the distinct and the join share it.
+    colors = elements.select("part_num", "color_id").repartition("part_num").distinct()
     qty = inventory_parts.groupBy("part_num").agg(F.sum("quantity").alias("q"))
     kids = part_relationships.groupBy(F.col("parent_part_num").alias("part_num")).agg(
         F.count("*").alias("k")
