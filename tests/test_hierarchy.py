@@ -3,7 +3,6 @@
 from collections import defaultdict, deque
 
 import duckdb
-import pytest
 
 from studgrid import runs
 from studgrid.plans import hierarchy
