@@ -17,7 +17,7 @@ from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources import jdbc
 from studgrid.sources.store import TableStore
-from studgrid.sources.tables import read_table, read_tables
+from studgrid.sources.tables import read_table, read_tables, table_path
 from studgrid.streaming import lines_stream, report_stream
 
 # The report the daily job runs by default: plates in the catalog's most
@@ -58,11 +58,12 @@ def resolve_dimension_name(spark: SparkSession, base: str, dimension: str = "col
 def daily_report_run(spark: SparkSession, base: str, category_name: str = DEFAULT_CATEGORY,
                      color_name: str = DEFAULT_COLOR, report_name: str | None = None, at=None) -> DataFrame:
     """One scheduled run: compute the count, append a log row, return it."""
-    t = read_tables(spark, base, ("part_categories", "colors", "parts", "inventory_parts", "report_log"))
+    t = read_tables(spark, base, ("part_categories", "colors", "parts", "inventory_parts"))
     store = TableStore(spark, new_run_dir(spark, "report"))
+    store.adopt("report_log", table_path(base, "report_log"))
     return rpt.daily_report_run(
         spark, t["part_categories"], t["colors"], t["parts"], t["inventory_parts"], store,
-        category_name, color_name, report_name, at, existing_log=t["report_log"],
+        category_name, color_name, report_name, at,
     )
 
 
@@ -527,10 +528,10 @@ def part_name_clusters(spark: SparkSession, base: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, base: str, category_name: str = DEFAULT_CATEGORY,
                       color_name: str = DEFAULT_COLOR) -> DataFrame:
     """Run the whole chain and return one audit row per step and table."""
-    t = read_tables(spark, base, ALL_TABLES)
-    return refresh.warehouse_refresh(
-        spark, t, new_run_dir(spark, "warehouse"), category_name, color_name, existing_log=t["report_log"]
-    )
+    t = read_tables(spark, base, SOURCE_TABLES)
+    root = new_run_dir(spark, "warehouse")
+    TableStore(spark, f"{root}/log").adopt("report_log", table_path(base, "report_log"))
+    return refresh.warehouse_refresh(spark, t, root, category_name, color_name)
 
 
 def inventory_parts_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -135,6 +135,17 @@ class TableStore:
         if self._log is not None:
             self._log.extend(Row(**dict(zip(_COMMIT_SCHEMA.fieldNames(), r))) for r in rows)
 
+    def adopt(self, name: str, path: str) -> int:
+        """Publish existing Parquet files as the first version of a new table, without copying.
+
+        The files are only ever read; later appends add versions of their own.
+        """
+        if self.exists(name):
+            raise TableExistsError(f"table {name} already exists")
+        n = self.spark.read.parquet(path).count()
+        self.commit([Staged(name, path, n, "create")])
+        return n
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> int:
         """Stage and commit one table; returns the number of rows written."""
         if mode == "create" and self.exists(name):

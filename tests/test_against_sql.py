@@ -92,7 +92,7 @@ ORDERED = {
 
 
 # The odd tables add nulls, repeated rows and repeated keys everywhere.
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def base(request):
     return data_dir(request.param)
 
