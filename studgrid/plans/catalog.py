@@ -382,10 +382,10 @@ def sample_lines(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
 
     The coin for a row is a hash of the seed and the row's file and position
     in that file, so repeated rows are drawn independently and the sample
-    does not depend on how the scan is split into tasks.
+    does not depend on how the scan is split into tasks or ordered.
     """
     try:
-        located = df.select("*", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_i"))
+        located = df.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_i"))
         coin = hashed_uniform([F.col("_f"), F.col("_i")], seed)
     except Exception:
         located = df

@@ -120,3 +120,15 @@ def test_direct_load_never_replaces_an_existing_table(spark):
     assert out["colors"].published is False and out["colors"].n_key_violations == 0
     assert out["part_categories"].published is True
     assert target.read("colors").count() == 3
+
+
+def test_adopted_files_are_read_not_copied(spark):
+    src = new_run_dir(spark, "given")
+    spark.range(5).write.parquet(src)
+    store = TableStore(spark, new_run_dir(spark, "adopt"))
+    assert store.adopt("t", src) == 5
+    store.write(spark.range(2), "t", "append")
+    assert store.read("t").count() == 7
+    assert spark.read.parquet(src).count() == 5
+    with pytest.raises(TableExistsError):
+        store.adopt("t", src)
