@@ -132,3 +132,19 @@ def test_adopted_files_are_read_not_copied(spark):
     assert spark.read.parquet(src).count() == 5
     with pytest.raises(TableExistsError):
         store.adopt("t", src)
+
+
+def test_append_typed_rejects_stored_and_repeated_keys(spark):
+    from studgrid.model import SPECS
+    from studgrid.sources.store import declare_tables
+
+    store = TableStore(spark, new_run_dir(spark, "append-typed"))
+    declare_tables(store, [SPECS["part_categories"]])
+    first = spark.createDataFrame([(1, "Plates"), (2, "Bricks")], "id int, name string")
+    assert loads.append_typed(store, first, "part_categories") == (2, 0)
+    second = spark.createDataFrame([(2, "Again"), (3, "Tiles"), (3, "Tiles 2"), (None, "None")], "id long, name string")
+    assert loads.append_typed(store, second, "part_categories") == (1, 3)
+    got = store.read("part_categories")
+    assert dict(got.dtypes)["id"] == "bigint"
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3]
+    assert store.read("quarantine_part_categories").count() == 3
