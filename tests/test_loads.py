@@ -148,3 +148,21 @@ def test_append_typed_rejects_stored_and_repeated_keys(spark):
     assert dict(got.dtypes)["id"] == "bigint"
     assert sorted(r.id for r in got.collect()) == [1, 2, 3]
     assert store.read("quarantine_part_categories").count() == 3
+
+
+def test_isolated_load_of_a_csv_folder(spark):
+    from studgrid.sources.csv_folder import csv_rewrite
+
+    folder = new_run_dir(spark, "csv-extracts")
+    for n in ("colors", "themes"):
+        csv_rewrite(spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet"), f"{folder}/{n}.csv")
+    os.makedirs(local_path(folder) + "/parts.csv", exist_ok=True)
+    # A made-up malformed extract: a text id in an integer column.
+    with open(os.path.join(local_path(folder), "parts.csv", "part-0.csv"), "w") as fh:
+        fh.write("part_num,name,part_cat_id,part_material\r\n3001,Brick,not-a-number,Plastic\r\n")
+    target = TableStore(spark, new_run_dir(spark, "target"))
+    out = {r.table_name: r for r in loads.load_folder_isolated(spark, folder, target, "create", "csv").collect()}
+    assert out["colors"].status == "loaded" and out["themes"].status == "loaded"
+    assert out["parts"].status == "failed"
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/themes.parquet")
+    assert target.read("themes").exceptAll(src).count() == 0 and src.exceptAll(target.read("themes")).count() == 0
