@@ -88,3 +88,19 @@ def test_latest_per_name_groups_case_and_trailing_spaces(spark):
     gear = rows["gear count"]
     assert (gear.last_log_id, gear.last_value, gear.previous_value, gear.n_runs) == (2, 7, 5, 2)
     assert rows[""].n_runs == 1
+
+
+def test_report_scan_reads_two_columns_with_the_color_filter_pushed(spark):
+    import contextlib
+    import io
+
+    df = runs.category_color_report(spark, data_dir("sf0.01"), "Plate Pieces", "Vivid Walnut")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    plan = out.getvalue()
+    lines = [line for line in plan.splitlines() if "inventory_parts" in line and "FileScan" in line]
+    assert lines, plan
+    scan = lines[0]
+    assert "EqualTo(color_id,0)" in scan
+    assert "ReadSchema: struct<part_num:string,color_id:bigint>" in scan
