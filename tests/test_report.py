@@ -104,3 +104,16 @@ def test_report_scan_reads_two_columns_with_the_color_filter_pushed(spark):
     scan = lines[0]
     assert "EqualTo(color_id,0)" in scan
     assert "ReadSchema: struct<part_num:string,color_id:bigint>" in scan
+
+
+def test_link_check_aggregates_child_keys_before_joining(spark):
+    import contextlib
+    import io
+
+    df = runs.check_foreign_keys(spark, data_dir("sf0.01"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    plan = out.getvalue()
+    assert "LeftAnti" not in plan
+    assert "LeftOuter" in plan and "partial_count" in plan
