@@ -23,7 +23,7 @@ from studgrid.llm.words import ALPHANUMERIC, TextBlock, mix, one_text, text_bloc
 # Common insults; further voters are found in labelled rows.
 INSULTS = ["idiot", "moron", "stupid", "scum", "trash", "loser", "clown", "worthless", "pathetic", "disgusting",
            "idiota", "imbécil", "estúpido", "basura", "dummkopf", "arschloch", "abschaum", "crétin", "connard", "ordure"]
-BITS = 18
+BITS = 22
 BEGINNINGS = (4, 5, 6, 7, 8)
 SHARE = 0.006
 
