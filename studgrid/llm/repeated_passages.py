@@ -172,8 +172,12 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
             SPANS, (F.lit(0), F.col("n_words"), F.lit(0), F.col("n_words"), F.col("n_words")), strict=True)))
         .distinct()
     )
-    different = source.join(firsts.select(F.col("first_id").alias("id")), "id")
-    pairs = stored(bucket_pairs(different, sampled_runs).where("shared > 1"), "seeds")
+    first = marked.join(firsts, "mark").select("id", "first_id").distinct()
+    pairs = stored(
+        bucket_pairs(source, sampled_runs).where("shared > 1")
+        .join(first.toDF("member", "_member"), "member").join(first.toDF("leader", "_leader"), "leader")
+        .where("_member <> _leader")
+        .select(F.greatest("_member", "_leader").alias("member"), F.least("_member", "_leader").alias("leader")).distinct(), "seeds")
     held: list = [None, None]
 
     def compare(first: np.ndarray, own: np.ndarray) -> list[tuple]:
