@@ -94,12 +94,35 @@ def bucket_pairs(rows: DataFrame, keys_of: Callable) -> DataFrame:
     )
 
 
+def only_likely(documents: DataFrame, ids: DataFrame, most_cells: int = 2**19) -> DataFrame:
+    """Documents whose ``_id`` is in ``ids``, and a few others: what a join by id needs, without shuffling the rest.
+
+    The ids' hashes are marked in a table of at most ``most_cells`` numbers of
+    64 bits, which is broadcast.  With very many ids it lets more others pass.
+    """
+    cells = 1 << min(most_cells.bit_length() - 1, max(10, (ids.count() // 4).bit_length()))
+    place = F.pmod(F.xxhash64("_id"), F.lit(cells * 64))
+    marks = ids.select(place.alias("at")).groupBy(F.shiftright("at", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(cells, np.int64)
+    table[marks["cell"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(shared.value[at >> 6] >> (at & 63) & 1 == 1))
+
+    marked = documents.withColumn("_at", place)
+    return marked.mapInArrow(sift, marked.schema).drop("_at")
+
+
 def compare_texts(documents: DataFrame, pairs: DataFrame, describe: Callable[[TextBlock], list[np.ndarray]],
                   compare: Callable[[np.ndarray, np.ndarray], list[tuple]], schema: StructType,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows ``(member, leader, ...)``: what ``compare`` finds in the two texts of each pair.
 
-    ``pairs`` has the ids ``member`` and ``leader``.  Every leader's text meets
+    ``pairs`` has the integer ids ``member`` and ``leader``.  Every leader's text meets
     its members' texts in one place; a leader of many is copied for each few
     hundred of them, so no task gets a whole large group.  ``describe`` turns a
     block of texts into one array each.
@@ -110,8 +133,10 @@ def compare_texts(documents: DataFrame, pairs: DataFrame, describe: Callable[[Te
     leaders = sizes.select(F.col("leader").alias("_id"), "leader",
                            F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
     wanted = members.withColumn("_role", F.lit(1)).unionByName(leaders.withColumn("_role", F.lit(0)))
+    named = documents.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     together = (
-        documents.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(wanted, "_id")
+        only_likely(named, pairs.select(F.explode(F.array("member", "leader")).alias("_id")))
+        .join(wanted, "_id")
         .select("leader", "_part", "_role", "_id", "_text")
         .repartition("leader", "_part").sortWithinPartitions("leader", "_part", "_role", "_id")
     )
