@@ -135,6 +135,7 @@ class Segment:
 
     @classmethod
     def load(cls, rows: list, slices: int) -> Segment:
+        rows = sorted(rows, key=lambda r: r["slice"])
         size = np.zeros(slices, np.uint64)
         for r in rows:
             size[r["slice"]] = len(r["filter"]) // 8
@@ -174,7 +175,7 @@ def _log_probabilities(words: np.ndarray, pairs: np.ndarray, before: np.ndarray,
 
 
 def score_texts(documents: DataFrame, training: Column, text: str = "text", trust: float = 100.0,
-                segment_bytes: int = 192 << 20) -> DataFrame:
+                segment_bytes: int = 96 << 20) -> DataFrame:
     """``documents`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Learns from the rows where ``training`` holds.  Tokens are the words between
@@ -248,7 +249,8 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", trus
     rows = documents
     for i, segment in enumerate(segments):
         last = i == len(segments) - 1
-        loaded = model.where(F.col("slice").isin(segment)).orderBy("slice").collect() if segment else []
-        rows = add_segment(rows, spark.sparkContext.broadcast(Segment.load(loaded, slices)), last)
+        # One part of the model at a time passes through the JVM of the driver.
+        loaded = Segment.load(list(model.where(F.col("slice").isin(segment)).toLocalIterator()) if segment else [], slices)
+        rows = add_segment(rows, spark.sparkContext.broadcast(loaded), last)
         rows = rows if last else stored(rows, "levels")
     return rows
