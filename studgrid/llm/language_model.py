@@ -23,7 +23,7 @@ GROWTH = 1.5
 BITS_PER_ENTRY = 16
 _END = np.uint64(0x9D8F0B3C5A7E1246)
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
-_FLUSH = 4_000_000
+_FLUSH = 2_000_000
 _FLOORS = np.array([1, *(int(np.ceil(GROWTH**q)) for q in range(1, 100))], float)
 # The middle count of each level; level 0 is a count of 0.
 COUNT_OF = np.concatenate([[0.0], (_FLOORS[:-1] + np.maximum(_FLOORS[1:] - 1, _FLOORS[:-1])) / 2])
@@ -127,11 +127,16 @@ class Segment:
     """Some neighbouring slices: sorted word keys with exact counts, and the filter's cells."""
 
     slices: int
-    words: np.ndarray
-    counts: np.ndarray
     first: np.ndarray
     size: np.ndarray
-    cells: np.ndarray
+    # Bytes, as they are read without a second copy in memory.
+    raw_words: bytes
+    raw_counts: bytes
+    raw_cells: bytes
+
+    words = property(lambda self: np.frombuffer(self.raw_words, np.uint64))
+    counts = property(lambda self: np.frombuffer(self.raw_counts, np.int64))
+    cells = property(lambda self: np.frombuffer(self.raw_cells, np.uint64))
 
     @classmethod
     def load(cls, rows: list, slices: int) -> Segment:
@@ -140,9 +145,7 @@ class Segment:
         for r in rows:
             size[r["slice"]] = len(r["filter"]) // 8
         first = np.concatenate([[0], np.cumsum(size)[:-1]]).astype(np.uint64)
-        return cls(slices, np.frombuffer(b"".join(r["words"] for r in rows), np.uint64),
-                   np.frombuffer(b"".join(r["counts"] for r in rows), np.int64), first, size,
-                   np.frombuffer(b"".join(r["filter"] for r in rows), np.uint64))
+        return cls(slices, first, size, *(b"".join(r[name] for r in rows) for name in ("words", "counts", "filter")))
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -175,7 +178,7 @@ def _log_probabilities(words: np.ndarray, pairs: np.ndarray, before: np.ndarray,
 
 
 def score_texts(documents: DataFrame, training: Column, text: str = "text", trust: float = 100.0,
-                segment_bytes: int = 96 << 20) -> DataFrame:
+                segment_bytes: int = 64 << 20) -> DataFrame:
     """``documents`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Learns from the rows where ``training`` holds.  Tokens are the words between
@@ -251,6 +254,9 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", trus
         last = i == len(segments) - 1
         # One part of the model at a time passes through the JVM of the driver.
         loaded = Segment.load(list(model.where(F.col("slice").isin(segment)).toLocalIterator()) if segment else [], slices)
-        rows = add_segment(rows, spark.sparkContext.broadcast(loaded), last)
-        rows = rows if last else stored(rows, "levels")
+        shared = spark.sparkContext.broadcast(loaded)
+        rows = add_segment(rows, shared, last)
+        if not last:
+            rows = stored(rows, "levels")
+            shared.destroy()
     return rows
