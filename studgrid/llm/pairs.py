@@ -100,7 +100,7 @@ def only_likely(documents: DataFrame, ids: DataFrame, most_cells: int = 2**19) -
     The ids' hashes are marked in a table of at most ``most_cells`` numbers of
     64 bits, which is broadcast.  With very many ids it lets more others pass.
     """
-    cells = 1 << min(most_cells.bit_length() - 1, max(10, (ids.count() // 4).bit_length()))
+    cells = 1 << min(most_cells.bit_length() - 1, max(10, (ids.count() // 8).bit_length()))
     place = F.pmod(F.xxhash64("_id"), F.lit(cells * 64))
     marks = ids.select(place.alias("at")).groupBy(F.shiftright("at", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toPandas()
@@ -135,7 +135,7 @@ def compare_texts(documents: DataFrame, pairs: DataFrame, describe: Callable[[Te
     wanted = members.withColumn("_role", F.lit(1)).unionByName(leaders.withColumn("_role", F.lit(0)))
     named = documents.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     together = (
-        only_likely(named, pairs.select(F.explode(F.array("member", "leader")).alias("_id")))
+        only_likely(named, pairs.select(F.col("member").alias("_id")).union(pairs.select("leader")))
         .join(wanted, "_id")
         .select("leader", "_part", "_role", "_id", "_text")
         .repartition("leader", "_part").sortWithinPartitions("leader", "_part", "_role", "_id")
