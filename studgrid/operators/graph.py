@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studgrid.operators.sizing import bounded_broadcast, without_matches
+from studgrid.operators.sizing import without_matches
 from studgrid.operators.sizing import cut_lineage as _ckpt
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (ancestor, descendant) pair joined by a directed path, with its shortest length.
 
     Breadth-first and semi-naive: round ``d`` extends only the pairs first
@@ -33,7 +33,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     levels = [first]
     frontier = first
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         seen = reduce(lambda a, b: a.unionByName(b), [lv.select("ancestor", "descendant") for lv in levels])
         reached = (
@@ -52,8 +52,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     return reduce(lambda a, b: a.unionByName(b), levels)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", a: str = "a", b: str = "b",
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", a: str = "a", b: str = "b") -> DataFrame:
     """Label every node with the smallest node of its undirected connected component.
 
     Rounds alternate neighbour-minimum propagation with one pointer jump
@@ -67,7 +66,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         .distinct()
     )
     labels = _ckpt(nodes.select(F.col(node).alias("_n")).distinct().withColumn("_l", F.col("_n")))
-    for _ in range(max_rounds):
+    while True:
         msgs = und.join(labels.withColumnRenamed("_n", "_u"), "_u").select(F.col("_v").alias("_n"), "_l")
         cand = labels.unionByName(msgs).groupBy("_n").agg(F.min("_l").alias("_c"))
         jumped = (
@@ -82,7 +81,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
 
 
-def walk_to_root(tree: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_rounds: int = 100_000) -> DataFrame:
+def walk_to_root(tree: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """Follow parent pointers from every node until a root, a missing parent, or a repeat.
 
     Returns ``(id, status, root_id, path, loop)`` where ``path`` lists the
@@ -93,12 +92,12 @@ def walk_to_root(tree: DataFrame, id_col: str = "id", parent_col: str = "parent_
     """
     links = tree.select(F.col(id_col).alias("_cur"), F.col(parent_col).alias("_p"))
     ids = tree.select(F.col(id_col).alias("_p")).distinct().withColumn("_exists", F.lit(True))
-    nodes_info = bounded_broadcast(links.join(ids, "_p", "left"), 1_000_000)
+    nodes_info = links.join(ids, "_p", "left")
     state = tree.select(
         F.col(id_col).alias("id"), F.col(id_col).alias("_cur"), F.array(F.col(id_col)).alias("path")
     )
     done = None
-    for _ in range(max_rounds):
+    while True:
         step = state.join(nodes_info, "_cur")
         status = (
             F.when(F.col("_p").isNull(), F.lit("ok"))

@@ -1,4 +1,4 @@
-"""Size-checked broadcasting and lineage cuts."""
+"""Lineage cuts and joins that keep aggregations first."""
 
 from __future__ import annotations
 
@@ -6,16 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked so the planner falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return it.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studgrid.operators.numbering import number_rows
-from studgrid.operators.sizing import bounded_broadcast, cut_lineage, without_matches
+from studgrid.operators.sizing import cut_lineage, without_matches
 
 
 def baskets(inventory_parts: DataFrame) -> DataFrame:
@@ -42,7 +42,6 @@ def frequent_part_pairs(inventory_parts: DataFrame, min_support: int | None = No
     n_baskets = b.select("inventory_id").distinct().count()
     support = min_support if min_support is not None else default_min_support(n_baskets)
     items = b.groupBy("part_num").agg(F.count("*").alias("n")).where(F.col("n") >= support)
-    items = bounded_broadcast(items, max(1, b.count() // support) + 1)
     fb = b.join(items.select("part_num"), "part_num", "left_semi")
     left = fb.select("inventory_id", F.col("part_num").alias("part_a"))
     right = fb.select("inventory_id", F.col("part_num").alias("part_b"))
@@ -81,7 +80,7 @@ def part_recommendations(
     held = baskets(inventory_parts)
     scored = (
         held.withColumnRenamed("part_num", "_from")
-        .join(bounded_broadcast(rules, 1_000_000), "_from")
+        .join(rules, "_from")
         .groupBy("inventory_id", "part_num")
         .agg(F.max("score").alias("score"))
     )

@@ -335,11 +335,14 @@ def quantity_outlier_lines(inventory_parts: DataFrame, factor: float = 20, floor
     ).select(*inventory_parts.columns, "part_median")
 
 
-def approx_distinct_parts_by_color(inventory_parts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct parts per color from HyperLogLog++ sketches."""
-    return inventory_parts.groupBy("color_id").agg(
-        F.approx_count_distinct("part_num", rsd).cast("double").alias("approx_parts")
-    )
+def approx_distinct_parts_by_color(inventory_parts: DataFrame) -> DataFrame:
+    """Distinct parts per color, counted from distinct (color, part) pairs.
+
+    The pairs are few beside the lines and spread a hot color over all
+    tasks, so the exact count costs no more than a sketch of each color.
+    """
+    pairs = inventory_parts.where("part_num IS NOT NULL").groupBy("color_id", "part_num").agg(F.count("*").alias("_n"))
+    return pairs.groupBy("color_id").agg(F.count("*").cast("double").alias("approx_parts"))
 
 
 def approx_heavy_hitter_parts(inventory_parts: DataFrame, phi: float = 0.01) -> DataFrame:
@@ -380,16 +383,12 @@ def approx_quantity_percentiles_by_category(parts: DataFrame, inventory_parts: D
 def sample_lines(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample: each row kept with probability ``fraction``.
 
-    The coin for a row is a hash of the seed and the row's file and position
-    in that file, so repeated rows are drawn independently and the sample
+    The coin for a row is a hash of the seed and the row's file name and position
+    in that file, wherever the table lies, so repeated rows are drawn independently and the sample
     does not depend on how the scan is split into tasks or ordered.
     """
-    try:
-        located = df.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_i"))
-        coin = hashed_uniform([F.col("_f"), F.col("_i")], seed)
-    except Exception:
-        located = df
-        coin = F.rand(seed)
+    located = df.select("*", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_i"))
+    coin = hashed_uniform([F.col("_f"), F.col("_i")], seed)
     return located.where(coin < F.lit(fraction)).select(*df.columns)
 
 

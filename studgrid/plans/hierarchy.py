@@ -98,7 +98,6 @@ def nested_set_part_explosion(
     inventories: DataFrame,
     inventory_sets: DataFrame,
     inventory_parts: DataFrame,
-    max_rounds: int = 100_000,
 ) -> DataFrame:
     """Each set's pieces including nested sets (times their quantities), to any depth.
 
@@ -133,7 +132,7 @@ def nested_set_part_explosion(
         )
     )
     pending = _ckpt(pending.where(F.col("_k").isNotNull()))
-    for _ in range(max_rounds):
+    while True:
         if pending.isEmpty():
             break
         ready_children = (

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studgrid.operators.numbering import number_rows
-from studgrid.operators.sizing import bounded_broadcast
 from studgrid.sources.store import TableStore
 
 INT_MAX = 2_147_483_647
@@ -121,8 +120,8 @@ def mart_violations(dim_c: DataFrame, dim_k: DataFrame, fact: DataFrame) -> dict
     out = {}
     for name, dim in (("dim_color", dim_c), ("dim_category", dim_k)):
         out[name] = int(_key_violations(dim).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    color_ids = bounded_broadcast(dim_c.select(F.col("id").alias("color_id")).distinct().withColumn("_c", F.lit(True)))
-    cat_ids = bounded_broadcast(dim_k.select(F.col("id").alias("category_id")).distinct().withColumn("_k", F.lit(True)))
+    color_ids = dim_c.select(F.col("id").alias("color_id")).distinct().withColumn("_c", F.lit(True))
+    cat_ids = dim_k.select(F.col("id").alias("category_id")).distinct().withColumn("_k", F.lit(True))
     repeated = _key_violations(fact).where(F.col("id").isNotNull()).select("id", F.lit(True).alias("_r"))
     flagged = (
         fact.join(color_ids, "color_id", "left")
@@ -183,8 +182,8 @@ def mart_category_color_rollup(dim_c: DataFrame, dim_k: DataFrame, fact: DataFra
         F.sum("nr_of_parts").cast("bigint").alias("sum_nr_of_parts"),
         F.sum("nr_of_children").cast("bigint").alias("sum_nr_of_children"),
     )
-    cats = bounded_broadcast(dim_k.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")))
-    cols = bounded_broadcast(dim_c.select(F.col("id").alias("color_id"), F.col("name").alias("color_name")))
+    cats = dim_k.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    cols = dim_c.select(F.col("id").alias("color_id"), F.col("name").alias("color_name"))
     return groups.join(cats, "category_id", "left").join(cols, "color_id", "left").select(
         "category_id",
         "category_name",

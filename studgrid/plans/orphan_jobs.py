@@ -46,7 +46,7 @@ def line_reasons(inventory_parts: DataFrame, parents: dict[str, DataFrame]) -> D
     """
     from pyspark.sql import functions as F
 
-    from studgrid.operators.sizing import bounded_broadcast, cut_lineage, without_matches
+    from studgrid.operators.sizing import cut_lineage, without_matches
 
     df = inventory_parts
     flags = []
@@ -54,7 +54,7 @@ def line_reasons(inventory_parts: DataFrame, parents: dict[str, DataFrame]) -> D
         keys = parents[parent].select(F.col(pcol).alias(col))
         distinct_keys = inventory_parts.select(col).where(F.col(col).isNotNull()).distinct()
         bad = cut_lineage(without_matches(distinct_keys, keys, [col]).withColumn(f"_{reason}", F.lit(True)))
-        df = df.join(bounded_broadcast(bad, 1_000_000), col, "left")
+        df = df.join(bad, col, "left")
         flags.append(F.when(F.col(col).isNull() | F.col(f"_{reason}").isNotNull(), F.lit(reason)))
     reasons = F.array_compact(F.array(*flags))
     return df.select(*inventory_parts.columns, reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)

@@ -39,13 +39,16 @@ def warehouse_refresh(
     color_name: str,
     at: _dt.datetime | None = None,
     existing_log: DataFrame | None = None,
+    on_orphans: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole chain and return one audit row per step and table.
 
     Cleaning never fills key or link columns (a mean is no key); the load
-    is phased with the default orphan policies; the mart is rebuilt in
-    report mode so its violations are visible; the daily report runs on the
-    loaded tables and appends to the warehouse's log.
+    is phased and by default reports orphans on every link (``on_orphans``
+    sets other policies by relation).  Only when every table has loaded do
+    the new tables replace the old ones, the mart is rebuilt in report mode
+    and the daily report runs and appends to the warehouse's log.  Otherwise
+    the tables, the mart and the log stay as they were, and the audit says so.
     """
     clean = TableStore(spark, f"{warehouse}/clean")
     source = TableStore(spark, f"{warehouse}/source")
@@ -61,12 +64,17 @@ def warehouse_refresh(
 
     stamp = _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
     load_store = TableStore(spark, f"{warehouse}/loads/{stamp}")
-    result = loads.load_phased(cleaned, load_store).collect()
+    policy = {lk.relation: "report" for lk in LINKS} | (on_orphans or {})
+    result = loads.load_phased(cleaned, load_store, policy).collect()
     for r in result:
-        if r.published:
-            source.write(load_store.read(r.table_name), r.table_name, "overwrite")
         audit.append(("load", r.table_name, r.n_loaded, bool(r.published), f"orphans={r.n_orphan_rows}"))
-    loaded = {n: (source.read(n) if source.exists(n) else cleaned[n]) for n in SOURCE_TABLES}
+    missing = sorted(set(SOURCE_TABLES) - {r.table_name for r in result if r.published})
+    if missing:
+        audit.append(("mart", "all", 0, False, f"earlier tables and mart kept; not loaded: {', '.join(missing)}"))
+        return _audit(spark, audit)
+    for name in SOURCE_TABLES:
+        source.write(load_store.read(name), name, "overwrite")
+    loaded = {n: source.read(n) for n in SOURCE_TABLES}
 
     for r in check_foreign_keys(loaded).collect():
         audit.append(("validate", r.relation, r.n_orphan_rows, r.n_orphan_rows == 0, f"keys={r.n_orphan_keys}"))
@@ -82,5 +90,9 @@ def warehouse_refresh(
         log_store, category_name, color_name, at=at, existing_log=existing_log,
     ).first()
     audit.append(("report", row.report_name, int(row.result_value), True, row.message))
-    rows = [(i + 1, *a) for i, a in enumerate(audit)]
+    return _audit(spark, audit)
+
+
+def _audit(spark: SparkSession, steps: list[tuple]) -> DataFrame:
+    rows = [(i + 1, *a) for i, a in enumerate(steps)]
     return spark.createDataFrame(rows, "step_no int, step string, target string, n_rows bigint, ok boolean, detail string")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from studgrid.functions import name_equals, report_key
 from studgrid.model import SPECS
-from studgrid.operators.sizing import bounded_broadcast, cut_lineage
+from studgrid.operators.sizing import cut_lineage
 from studgrid.sources.store import TableStore
 
 
@@ -78,8 +78,8 @@ def _category_color_pairs(parts, inventory_parts, part_categories, colors) -> Da
     """Distinct (category, color, part) triples of lines with known ids."""
     pairs = inventory_parts.select("part_num", "color_id").distinct()
     known_parts = parts.select("part_num", F.col("part_cat_id").alias("category_id"))
-    cats = bounded_broadcast(part_categories.select(F.col("id").alias("category_id")))
-    cols = bounded_broadcast(colors.select(F.col("id").alias("color_id")))
+    cats = part_categories.select(F.col("id").alias("category_id"))
+    cols = colors.select(F.col("id").alias("color_id"))
     return (
         pairs.join(known_parts, "part_num")
         .join(cats, "category_id", "left_semi")
@@ -114,24 +114,22 @@ def approx_category_color_report(
     colors: DataFrame,
     parts: DataFrame,
     inventory_parts: DataFrame,
-    rsd: float = 0.01,
 ) -> DataFrame:
-    """Estimated distinct parts per (category, color), by HyperLogLog++ sketches.
+    """Distinct parts per (category, color).
 
     Lines are first collapsed by (part, color) with partial aggregation, so
     the join to the parts table sees one row per pair however hot a part
-    is; each (category, color) is then sketched with relative standard
-    error ``rsd``.
+    is.  The pairs are distinct by then, so counting them is exact.
     """
     known_parts = parts.select("part_num", F.col("part_cat_id").alias("category_id"))
-    cats = bounded_broadcast(part_categories.select(F.col("id").alias("category_id")))
-    cols = bounded_broadcast(colors.select(F.col("id").alias("color_id")))
+    cats = part_categories.select(F.col("id").alias("category_id"))
+    cols = colors.select(F.col("id").alias("color_id"))
     lines = inventory_parts.join(cols, "color_id", "left_semi").groupBy("part_num", "color_id").agg(F.count("*").alias("_n"))
     return (
         lines.join(known_parts, "part_num")
         .join(cats, "category_id", "left_semi")
         .groupBy("category_id", "color_id")
-        .agg(F.approx_count_distinct("part_num", rsd).cast("double").alias("approx_part_count"))
+        .agg(F.count("*").cast("double").alias("approx_part_count"))
     )
 
 
@@ -208,10 +206,7 @@ def report_latest_per_name(log: DataFrame) -> DataFrame:
     last = runs.groupBy("report_key").agg(
         F.max(order).alias("last"), F.count("*").alias("n_runs")
     )
-    cut = bounded_broadcast(
-        last.select("report_key", F.col("last.report_date").alias("ld"), F.col("last.log_id").alias("ll")),
-        1_000_000,
-    )
+    cut = last.select("report_key", F.col("last.report_date").alias("ld"), F.col("last.log_id").alias("ll"))
     before = (
         runs.join(cut, "report_key")
         .where(

@@ -44,7 +44,7 @@ def category_color_report_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_category_color_report(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct parts per (category, color), by HyperLogLog++ sketches."""
+    """Distinct parts per (category, color), for every pair at once."""
     cats, colors, parts, lines = _t(spark, base, "part_categories", "colors", "parts", "inventory_parts")
     return rpt.approx_category_color_report(cats, colors, parts, lines)
 
@@ -473,28 +473,28 @@ def _stream_dirs(spark, label):
 def report_log_stream_latest(spark: SparkSession, base: str) -> DataFrame:
     """Each report's latest run (greatest date, then log id) and distinct run count."""
     store, ckpt = _stream_dirs(spark, "log-latest")
-    stream = report_stream.read_log_stream(spark, base, "report_log.parquet")
+    stream = report_stream.read_log_stream(spark, table_path(base, "report_log"))
     return report_stream.report_log_stream_latest(stream, store, ckpt)
 
 
 def report_log_stream_daily_runs(spark: SparkSession, base: str) -> DataFrame:
     """Runs and summed results per report and calendar day, late rows included."""
     store, ckpt = _stream_dirs(spark, "log-daily")
-    stream = report_stream.read_log_stream(spark, base, "report_log.parquet")
+    stream = report_stream.read_log_stream(spark, table_path(base, "report_log"))
     return report_stream.report_log_stream_daily_runs(stream, store, ckpt)
 
 
 def report_value_change_alerts(spark: SparkSession, base: str, min_change: float = 5, min_ratio: float = 0.2) -> DataFrame:
     """Alerts on sharp moves between consecutive runs, corrected as late rows arrive."""
     store, ckpt = _stream_dirs(spark, "log-alerts")
-    stream = report_stream.read_log_stream(spark, base, "report_log.parquet")
+    stream = report_stream.read_log_stream(spark, table_path(base, "report_log"))
     return report_stream.report_value_change_alerts(stream, store, ckpt, min_change, min_ratio)
 
 
 def part_quantity_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running line counts and quantities per part; every arriving line counts."""
     store, ckpt = _stream_dirs(spark, "part-totals")
-    stream = lines_stream.read_lines_stream(spark, base, "inventory_parts.parquet")
+    stream = lines_stream.read_lines_stream(spark, table_path(base, "inventory_parts"))
     return lines_stream.part_quantity_stream_totals(stream, store, ckpt)
 
 
