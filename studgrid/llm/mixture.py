@@ -130,7 +130,7 @@ class Mixture:
         placed = stored(self.placed().drop("text", "source", "bucket", "offset"), "placed")
         times = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times"))
         # Copies of a row lie at different positions, so the position tells them apart.
-        taken = self._pieces(placed, "id", "begin").join(times, ["source_no", "block"]).groupBy(
+        taken = self._pieces(placed, "id", "begin").join(times.hint("merge"), ["source_no", "block"]).groupBy(
             "source_no", "begin").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
         full = placed.where("size > 0").join(taken, ["source_no", "begin"], "left")
         return full.unionByName(placed.where("size = 0").withColumn("taken", F.lit(0).cast("long"))).select(
@@ -154,6 +154,7 @@ class Mixture:
         packed = pieces.groupBy("source_no", "block").agg(
             F.first("source").alias("source"), F.sum("words").alias("n_words"),
             F.array_sort(F.collect_list(F.struct("begin", "id", "text"))).alias("parts"))
-        return self.slots().join(packed, ["source_no", "block"]).select(
+        # Slots are made from a few rows, so the planner would take them for few and broadcast them.
+        return self.slots().hint("merge").join(packed, ["source_no", "block"]).select(
             "shard", "slot", "source", "block", "n_words", F.col("parts.id").alias("doc_ids"),
             F.array_join("parts.text", "\n").alias("text"))
