@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over their UTF-8 bytes.
 
-Texts arrive as Arrow string columns.  They are cut into blocks of a few
-megabytes (a longer text is a block of its own), so the memory a task needs
+Texts arrive as Arrow string columns.  They are cut into blocks of half a
+megabyte (a longer text is a block of its own), so the memory a task needs
 does not depend on the number of rows in a batch.  Every separator is an
 ASCII byte, and no byte of a longer UTF-8 character is one, so working on
 bytes gives the same words as working on characters.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _ALL = np.arange(256)
 _WHITE = np.isin(_ALL, [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
