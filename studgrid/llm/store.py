@@ -11,7 +11,7 @@ from studgrid.session import new_run_dir
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` once and read them back, so later steps neither repeat the work nor lose it with an executor."""
     path = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
