@@ -88,16 +88,13 @@ def part_category_classifier(parts: DataFrame, part_categories: DataFrame, num_f
     )
 
 
-def part_name_clusters(parts: DataFrame, k: int | None = None, num_features: int = 1 << 12, seed: int = 7) -> DataFrame:
-    """Parts grouped by name text with k-means over tf-idf of words and word pairs.
+def part_name_clusters(parts: DataFrame, k: int = 100, num_features: int = 1 << 12, seed: int = 7) -> DataFrame:
+    """Parts grouped by name text into ``k`` clusters, with k-means over tf-idf of words and word pairs.
 
     Returns ``(part_num, cluster_id, cluster_size, cluster_terms)``, where
     the terms are the three words most frequent among the cluster's names.
     """
     data = parts.select("part_num", normalized_name().alias("_text"))
-    if k is None:
-        n = data.count()
-        k = int(max(2, min(200, round((n / 50) ** 0.5 * 3))))
     stages = _features(num_features) + [
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_vec"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studgrid.model import SPECS
-from studgrid.sources.csv_ingest import parse_lines
+from studgrid.sources.csv_ingest import csv_records, parse_records, read_lines
 from studgrid.sources.store import TableStore
 
 LINE_SPEC = SPECS["inventory_parts"]
@@ -51,31 +51,26 @@ BATCHES_SCHEMA = "batch_id bigint, n_valid bigint, n_invalid bigint"
 
 
 def inventory_parts_stream_ingest(spark: SparkSession, folder: str, store: TableStore, checkpoint: str,
-                                  files_per_batch: int = 1) -> DataFrame:
+                                  files_per_batch: int = 1000) -> DataFrame:
     """Append valid typed lines from CSV files landing in ``folder``; quarantine the rest.
 
     The stream's checkpoint records which files were taken; each
     micro-batch commits its valid rows, its quarantined rows and its batch
     id together, and a batch id already committed is skipped, so a file is
-    taken exactly once however often the job stops and restarts.  Header
-    lines are recognised by their text and skipped.
+    taken exactly once however often the job stops and restarts.  Every file
+    begins with a header, which is skipped.
     """
-    header = ",".join(LINE_SPEC.column_names)
-    lines = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .text(folder)
-        .select(F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"),
-                F.regexp_replace("value", "\r$", "").alias("text"))
-        .where(F.col("text") != header)
-    )
+    lines = read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = store.read("ingest_batches", BATCHES_SCHEMA)
         if not done.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        parsed = parse_lines(batch, LINE_SPEC)
+        records = csv_records(batch).where(F.col("line_no") > 1)
+        parsed = parse_records(records, LINE_SPEC, quoted_empty_is_null=False)
         valid = parsed.where(F.col("_reason").isNull()).select(*LINE_SPEC.column_names)
-        bad = parsed.where(F.col("_reason").isNotNull()).select("file", F.col("_reason").alias("reason"), F.col("text").alias("line"))
+        bad = parsed.where(F.col("_reason").isNotNull()).select(
+            "file", "line_no", F.col("_reason").alias("reason"), F.col("text").alias("line"))
         s_valid = store.stage(valid, "inventory_parts", "append")
         s_bad = store.stage(bad, "quarantine", "append")
         mark = spark.createDataFrame([(batch_id, s_valid.n_rows, s_bad.n_rows)], BATCHES_SCHEMA)
