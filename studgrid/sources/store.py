@@ -169,6 +169,19 @@ def create_table_if_absent(store: TableStore, spec) -> bool:
     return True
 
 
+def register_views(store: TableStore, database: str) -> None:
+    """Make every table of the store readable by name, as ``database.table``.
+
+    Each name is a view of the table's current version.  Call it again after
+    a load or rebuild to move the names to the new versions.
+    """
+    spark = store.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{store.root}/_database'")
+    for name in store.tables():
+        versions = [f"SELECT * FROM parquet.`{path}`" for path in store._versions(name)]
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {' UNION ALL '.join(versions)}")
+
+
 def insert_select(store: TableStore, df: DataFrame, table: str, columns: list[str]) -> int:
     """Append ``df``'s rows to the listed columns of ``table`` (by name, not position)."""
     current = store.read(table)
