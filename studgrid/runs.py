@@ -133,7 +133,7 @@ def build_mart(spark: SparkSession, base: str, on_violation: str = "fail") -> Da
 
 
 def mart_category_color_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Stage the three mart tables, check them, and publish them together."""
+    """Totals per category and color, read from a freshly built mart."""
     t = read_tables(spark, base, _MART_INPUTS)
     store = _mart_store(spark)
     audit = mart.build_mart(
@@ -362,7 +362,7 @@ def quantity_outlier_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_parts_by_color(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct parts per color from HyperLogLog++ sketches."""
+    """Distinct parts per color."""
     return catalog.approx_distinct_parts_by_color(read_table(spark, base, "inventory_parts"))
 
 
