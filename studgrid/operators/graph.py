@@ -7,8 +7,6 @@ current round.  Convergence is tested with a cheap emptiness check.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +17,27 @@ from studgrid.operators.sizing import cut_lineage as _ckpt
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (ancestor, descendant) pair joined by a directed path, with its shortest length.
 
-    Breadth-first and semi-naive: round ``d`` extends only the pairs first
-    reached in round ``d - 1`` by one edge and keeps those not seen before,
-    so each pair is produced once, at its shortest distance.  A node is its
-    own descendant only through a loop.
+    The longest known distance doubles every round: a pair at distance
+    ``reach + d`` passes a node at distance ``reach`` exactly, from which the
+    rest is known already.  So only the pairs at that distance are extended,
+    each pair is found once, and a path of 1,000 edges takes ten rounds.  A
+    node is its own descendant only through a loop.
     """
-    e = _ckpt(
-        edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
-        .where(F.col("_s").isNotNull() & F.col("_d").isNotNull())
-        .distinct()
+    pair = ["ancestor", "descendant"]
+    known = _ckpt(
+        edges.select(F.col(src).alias("ancestor"), F.col(dst).alias("descendant"))
+        .dropna().distinct().withColumn("min_depth", F.lit(1))
     )
-    first = _ckpt(e.select(F.col("_s").alias("ancestor"), F.col("_d").alias("descendant"), F.lit(1).alias("min_depth")))
-    levels = [first]
-    frontier = first
-    depth = 1
+    reach = 1
     while True:
-        depth += 1
-        seen = reduce(lambda a, b: a.unionByName(b), [lv.select("ancestor", "descendant") for lv in levels])
-        reached = (
-            frontier.select("ancestor", F.col("descendant").alias("_s"))
-            .join(e, "_s")
-            .select("ancestor", F.col("_d").alias("descendant"))
-            .distinct()
-        )
-        # Levels hold disjoint pairs, so their union has no repeats.
-        step = without_matches(reached, seen, ["ancestor", "descendant"], right_distinct=True)
-        new = _ckpt(step.withColumn("min_depth", F.lit(depth)))
+        far = known.where(F.col("min_depth") == reach).select("ancestor", F.col("descendant").alias("_via"))
+        rest = known.select(F.col("ancestor").alias("_via"), "descendant", (F.col("min_depth") + reach).alias("min_depth"))
+        longer = far.join(rest, "_via").groupBy(*pair).agg(F.min("min_depth").alias("min_depth"))
+        new = _ckpt(without_matches(longer, known, pair, right_distinct=True))
         if new.isEmpty():
-            break
-        levels.append(new)
-        frontier = new
-    return reduce(lambda a, b: a.unionByName(b), levels)
+            return known
+        known = known.unionByName(new)
+        reach *= 2
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", a: str = "a", b: str = "b") -> DataFrame:

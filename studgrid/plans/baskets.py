@@ -100,6 +100,37 @@ _SKETCH_ACCURACY = 10_000
 def similar_inventory_pairs(inventory_parts: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Inventory pairs whose (part, color) sets have Jaccard similarity >= ``threshold``.
 
+    Inventories with equal sets are compared as one, and the pairs found are
+    then spelled out for all of them.  So a part that very many small
+    inventories consist of is compared once for each different set.
+    """
+    items = cut_lineage(
+        inventory_parts.where(F.col("inventory_id").isNotNull())
+        .select("inventory_id", F.struct("part_num", "color_id").alias("item"))
+        .distinct()
+    )
+    # The size and two independent 64-bit hashes of a set stand for it.
+    content = [F.count("*").alias("_n"), F.bit_xor(F.xxhash64("item")).alias("_x"),
+               F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("_y")]
+    contents = items.groupBy("inventory_id").agg(*content)
+    firsts = contents.groupBy("_n", "_x", "_y").agg(F.min("inventory_id").alias("_first"))
+    members = cut_lineage(contents.join(firsts, ["_n", "_x", "_y"]).select("_first", "inventory_id"))
+    different = members.where("_first = inventory_id").select("inventory_id")
+    found = _similar_sets(cut_lineage(items.join(different, "inventory_id", "left_semi")), threshold)
+    itself = different.select(F.col("inventory_id").alias("inventory_a"), F.col("inventory_id").alias("inventory_b"),
+                              F.lit(1.0).alias("jaccard"))
+    return (
+        found.unionByName(itself)
+        .join(members.toDF("inventory_a", "_a"), "inventory_a")
+        .join(members.toDF("inventory_b", "_b"), "inventory_b")
+        .where("inventory_a <> inventory_b OR _a < _b")
+        .select(F.least("_a", "_b").alias("inventory_a"), F.greatest("_a", "_b").alias("inventory_b"), "jaccard")
+    )
+
+
+def _similar_sets(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of the different sets ``(inventory_id, item)`` that are similar enough.
+
     Exact: every qualifying pair is found (prefix filtering), and the
     reported Jaccard value is computed from the true intersection.  A set's
     prefix is taken as its items whose global rank is at most an upper bound
@@ -107,12 +138,6 @@ def similar_inventory_pairs(inventory_parts: DataFrame, threshold: float = 0.9)
     sketch of the set's item ranks (rank error at most ``n / accuracy``), so
     no set is ever sorted in one task and the prefix is never too short.
     """
-    items = (
-        inventory_parts.where(F.col("inventory_id").isNotNull())
-        .select("inventory_id", F.struct("part_num", "color_id").alias("item"))
-        .distinct()
-    )
-    items = cut_lineage(items)
     freq = items.groupBy("item").agg(F.count("*").alias("_f"))
     ranked = number_rows(freq, [F.col("_f").asc(), F.col("item").asc()], id_col="_rank")
     with_rank = cut_lineage(items.join(ranked.select("item", "_rank"), "item"))

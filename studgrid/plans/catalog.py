@@ -244,27 +244,19 @@ def inventory_version_diff(inventories: DataFrame, inventory_parts: DataFrame) -
             F.col("_last._id").alias("latest_inventory_id"),
         )
     )
-    qty = inventory_parts.groupBy("inventory_id", "part_num", "color_id").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("q")
-    )
-    first = ends.join(qty.withColumnRenamed("inventory_id", "first_inventory_id"), "first_inventory_id").select(
-        "set_num", "part_num", "color_id", F.col("q").alias("fq")
-    )
-    latest = ends.join(qty.withColumnRenamed("inventory_id", "latest_inventory_id"), "latest_inventory_id").select(
-        "set_num", "part_num", "color_id", F.col("q").alias("lq")
-    )
-    both = first.join(latest, ["set_num", "part_num", "color_id"], "full_outer").join(ends, "set_num")
-    fq = F.coalesce("fq", F.lit(0)).cast("bigint")
-    lq = F.coalesce("lq", F.lit(0)).cast("bigint")
-    return both.where(fq != lq).select(
-        "set_num",
-        "part_num",
-        "color_id",
-        "first_inventory_id",
-        "latest_inventory_id",
-        fq.alias("first_quantity"),
-        lq.alias("latest_quantity"),
-        (lq - fq).alias("quantity_change"),
+    version = lambda column, latest: F.struct(F.col(column).alias("inventory_id"), F.lit(latest).alias("_latest"))
+    versions = ends.where(F.col("set_num").isNotNull()).select("*", F.inline(F.array(
+        version("first_inventory_id", False), version("latest_inventory_id", True))))
+    quantity = lambda latest: F.coalesce(
+        F.sum(F.when(F.col("_latest") == latest, F.col("quantity"))), F.lit(0)).cast("bigint")
+    # Few inventories are an end of a history, so the lines of all others go before the aggregation.
+    return (
+        inventory_parts.select("inventory_id", "part_num", "color_id", "quantity")
+        .join(versions, "inventory_id")
+        .groupBy("set_num", "part_num", "color_id", "first_inventory_id", "latest_inventory_id")
+        .agg(quantity(False).alias("first_quantity"), quantity(True).alias("latest_quantity"))
+        .where("first_quantity <> latest_quantity")
+        .withColumn("quantity_change", F.col("latest_quantity") - F.col("first_quantity"))
     )
 
 
@@ -561,7 +553,8 @@ lq AS (SELECT e.set_num, q.part_num, q.color_id, q.q FROM e JOIN q ON q.inventor
 j AS (
     SELECT coalesce(fq.set_num, lq.set_num) AS set_num, coalesce(fq.part_num, lq.part_num) AS part_num,
            coalesce(fq.color_id, lq.color_id) AS color_id, coalesce(fq.q, 0) AS f, coalesce(lq.q, 0) AS l
-    FROM fq FULL OUTER JOIN lq ON fq.set_num = lq.set_num AND fq.part_num = lq.part_num AND fq.color_id = lq.color_id
+    FROM fq FULL OUTER JOIN lq ON fq.set_num = lq.set_num AND fq.part_num IS NOT DISTINCT FROM lq.part_num
+        AND fq.color_id IS NOT DISTINCT FROM lq.color_id
 )
 SELECT j.set_num, j.part_num, j.color_id, e.fid AS first_inventory_id, e.lid AS latest_inventory_id,
        CAST(f AS BIGINT) AS first_quantity, CAST(l AS BIGINT) AS latest_quantity, CAST(l - f AS BIGINT) AS quantity_change

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studgrid.model import SPECS
 from studgrid.sources.csv_ingest import csv_records, parse_records, read_lines
 from studgrid.sources.store import TableStore
+from studgrid.streaming.updates import add_updates, current_rows
 
 LINE_SPEC = SPECS["inventory_parts"]
 
@@ -27,7 +28,7 @@ def part_quantity_stream_totals(stream: DataFrame, store: TableStore, checkpoint
     """Running line counts and quantities per part; every arriving line counts.
 
     The aggregation state lives in the checkpoint; each micro-batch's
-    updated parts replace their rows in the result table.
+    updated parts are stored, and the last row of each part counts.
     """
     agg = stream.groupBy("part_num").agg(
         F.count("*").alias("n_lines"),
@@ -38,13 +39,11 @@ def part_quantity_stream_totals(stream: DataFrame, store: TableStore, checkpoint
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        old = store.read("part_totals", TOTALS_SCHEMA)
-        kept = old.join(batch.select("part_num"), "part_num", "left_anti")
-        store.write(kept.unionByName(batch.select(*old.columns)), "part_totals", "overwrite")
+        add_updates(store, "part_totals", batch, batch_id)
 
     q = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     q.trigger(availableNow=True).start().awaitTermination()
-    return store.read("part_totals", TOTALS_SCHEMA)
+    return current_rows(store, "part_totals", ["part_num"], TOTALS_SCHEMA)
 
 
 BATCHES_SCHEMA = "batch_id bigint, n_valid bigint, n_invalid bigint"

@@ -2,8 +2,8 @@
 
 The log arrives as an append-only stream that may carry late rows (stamped
 days before their neighbours) and replayed copies of runs.  Copies are
-removed by log id with streaming state; results are kept in tables that
-each micro-batch updates by key, so a restart from the checkpoint neither
+removed by log id with streaming state; each micro-batch stores the result
+rows that it changed, so a restart from the checkpoint neither
 loses nor double-counts rows, and late rows update the days or runs they
 belong to.
 """
@@ -18,6 +18,7 @@ from studgrid.model import SPECS
 from studgrid.operators.sizing import cut_lineage as _ckpt
 from studgrid.operators.ordering import with_previous
 from studgrid.sources.store import TableStore
+from studgrid.streaming.updates import add_updates, current_rows
 
 LOG_SCHEMA = SPECS["report_log"].schema()
 
@@ -30,12 +31,6 @@ def read_log_stream(spark: SparkSession, folder: str, pattern: str = "*", files_
     return reader.parquet(folder)
 
 
-def _upsert_by_key(store: TableStore, name: str, updates: DataFrame, keys: list[str], schema) -> None:
-    old = store.read(name, schema)
-    kept = old.join(updates.select(*keys), keys, "left_anti")
-    store.write(kept.unionByName(updates.select(*old.columns)), name, "overwrite")
-
-
 def _run(query, checkpoint: str):
     q = query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -63,10 +58,10 @@ def report_log_stream_latest(stream: DataFrame, store: TableStore, checkpoint: s
             F.col("_last.result_value").alias("result_value"),
             "n_runs",
         )
-        _upsert_by_key(store, "report_latest", updates, ["report_key"], LATEST_SCHEMA)
+        add_updates(store, "report_latest", updates, batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return store.read("report_latest", LATEST_SCHEMA)
+    return current_rows(store, "report_latest", ["report_key"], LATEST_SCHEMA)
 
 
 DAILY_SCHEMA = "report_key string, run_date date, n_runs bigint, total_value bigint"
@@ -84,10 +79,10 @@ def report_log_stream_daily_runs(stream: DataFrame, store: TableStore, checkpoin
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(store, "report_daily_runs", batch, ["report_key", "run_date"], DAILY_SCHEMA)
+        add_updates(store, "report_daily_runs", batch, batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return store.read("report_daily_runs", DAILY_SCHEMA)
+    return current_rows(store, "report_daily_runs", ["report_key", "run_date"], DAILY_SCHEMA)
 
 
 RUNS_SCHEMA = "report_key string, log_id bigint, report_date timestamp_ntz, result_value int"
