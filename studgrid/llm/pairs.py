@@ -94,6 +94,22 @@ def bucket_pairs(rows: DataFrame, keys_of: Callable) -> DataFrame:
     )
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of the first column, by which they are sorted."""
+    held, last = [], None
+    for batch in batches:
+        values = batch.column(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.append(np.ones(min(1, len(values)), bool), values[1:] != values[:-1]))
+        for low, high in zip(cuts, np.append(cuts[1:], len(values)), strict=True):
+            if held and values[low] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = values[low]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def only_likely(documents: DataFrame, ids: DataFrame, most_cells: int = 2**19) -> DataFrame:
     """Documents whose ``_id`` is in ``ids``, and a few others: what a join by id needs, without shuffling the rest.
 

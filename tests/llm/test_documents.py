@@ -64,6 +64,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [r.kept for r in rows if r.doc_id is None] == [True]
 
 
+def test_copies_near_the_original_only_stay_in_its_group(spark):
+    base, texts = prose(3, 300).split(), []
+    for c in range(1000):
+        rng = random.Random(c)
+        texts.append(" ".join(f"changed{rng.random()}" if c and rng.random() < 0.026 else w for w in base))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    rows = near_duplicates(frame(spark, texts).repartition(8)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_passages_match_a_plain_search(spark):
     items = [("a", prose(5, 30)), ("b", "Short Item"), ("c", None), (None, prose(6, 20)), ("d", ""), ("a", prose(5, 30))]
     inside = items[0][1].upper().split()
