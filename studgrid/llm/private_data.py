@@ -22,11 +22,16 @@ NEUTRAL = ["Dr", "Prof"]
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+# Without + and brackets: three, three and four digits, or a leading 0 and nine digits or more.  One kind of separator
+# each, so that a date followed by a time is none.
+NATIONAL = r"(?<![\w+])(?<!\d[.,/:-])(?:" + "|".join(
+    [r"(?:1[ .-])?[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}", r"0[1-9]\d{1,3}/(?=\d(?: ?\d){4})\d{2,8}(?: \d{2,4}){0,3}"]
+    + [rf"(?=\d(?:{s}?\d){{8}})0[1-9]\d{{0,3}}(?:{s}\d{{2,8}}){{1,4}}" for s in (" ", "-", r"\.")]) + r")(?!\w)"
 NUMBER = r"(?<![\w.-])(?:\d{4}[ -]?){3}\d{1,4}(?![\w-])|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xox[bp])[_-][A-Za-z0-9_-]{16,128})(?![A-Za-z0-9])"
 PERSON = (r"(?<!\w)(?:" + "|".join(MALE + FEMALE + NEUTRAL) + r")\.? \p{Lu}[\p{L}'’-]{1,30}(?: \p{Lu}[\p{L}'’-]{1,30})?")
-PRIVATE = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, ACCOUNT, SECRET, PERSON])
+PRIVATE = "|".join([EMAIL, ADDRESS, PHONE, NATIONAL, NUMBER, ACCOUNT, SECRET, PERSON])
 
 _SYLLABLES = {
     "latin": ("b d f g k l m n p r s t v".split(), "a e i o u".split()),
@@ -75,7 +80,7 @@ def identity(value: Column) -> Column:
     return (
         F.when(value.contains("@"), F.lower(value))
         .when(value.rlike(ADDRESS), value)
-        .when(value.rlike(r"^[+(\d][\d ().+-]*$"), F.regexp_replace(value, r"\D", ""))
+        .when(value.rlike(r"^[+(\d][\d ()./+-]*$"), F.regexp_replace(value, r"\D", ""))
         .otherwise(value))
 
 
@@ -98,7 +103,7 @@ def surrogate(value: Column, key: str, tries: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     drawn = _same_shape(digits, seed, F.lit(False))
     kept = F.when(value.startswith("+"), F.length(F.regexp_extract(value, r"^\+(\d{1,3}?)(?=\D|\d{7})", 1))).otherwise(
-        F.when(F.length(digits) >= 13, 1).otherwise(0))
+        F.when((F.length(digits) >= 13) | digits.startswith("0"), 1).otherwise(0))
     new = F.concat(F.substring(digits, F.lit(1), kept), F.substring(drawn, kept + 1, F.length(drawn)))
     characters = F.split(value, "")
     number = F.array_join(F.transform(characters, lambda c, i: F.when(c.rlike(r"^\d$"), F.substring(
@@ -107,7 +112,7 @@ def surrogate(value: Column, key: str, tries: Column) -> Column:
     return (
         F.when(value.contains("@"), email)
         .when(value.rlike("^(?:" + ADDRESS + ")$"), octets)
-        .when(value.rlike(r"^[+(\d][\d ().+-]*$") & ~value.rlike("^[0-9a-f]{32,}$"), number)
+        .when(value.rlike(r"^[+(\d][\d ()./+-]*$") & ~value.rlike("^[0-9a-f]{32,}$"), number)
         .when(value.rlike("^(?:" + PERSON + ")$"), person)
         .otherwise(_same_shape(value, seed, value.rlike("^[0-9a-f]{32,}$"))))
 
