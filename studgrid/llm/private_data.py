@@ -31,6 +31,8 @@ NUMBER = r"(?<![\w.-])(?:\d{4}[ -]?){3}\d{1,4}(?![\w-])|(?<![\w-])\d{3}-\d{2}-\d
 ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xox[bp])[_-][A-Za-z0-9_-]{16,128})(?![A-Za-z0-9])"
 PERSON = (r"(?<!\w)(?:" + "|".join(MALE + FEMALE + NEUTRAL) + r")\.? \p{Lu}[\p{L}'’-]{1,30}(?: \p{Lu}[\p{L}'’-]{1,30})?")
+# What every private value has some of; a plain search for it is cheap.
+SIGNS = "|".join([r"[0-9@]", "[a-f]{32}", "AKIA|ASIA", r"(?<![A-Za-z0-9])(?:sk|pk|ghp|gho|xox[bp])[_-]", *MALE, *FEMALE, *NEUTRAL])
 PRIVATE = "|".join([EMAIL, ADDRESS, PHONE, NATIONAL, NUMBER, ACCOUNT, SECRET, PERSON])
 
 _SYLLABLES = {
@@ -151,7 +153,7 @@ def replace_private_data(documents: DataFrame, key: str, text: str = "text") ->
     """
     rows = documents.drop("n_replaced")
     # Most texts hold nothing of the kind; a plain search for its first signs spares them the full one.
-    suspect = F.col(text).rlike(r"[0-9@]|" + "|".join(MALE + FEMALE + NEUTRAL))
+    suspect = F.col(text).rlike(SIGNS)
     found = F.when(suspect, F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))).otherwise(F.array().cast("array<string>"))
     values = rows.select(F.explode(F.array_distinct(found)).alias("value")).distinct()
     retried = assign_surrogates(values, key)

@@ -20,3 +20,11 @@ def test_national_phone_numbers_are_replaced_and_look_alikes_stay(spark):
         assert count == 1 and n not in text, n
         assert [c for c in text if not c.isdigit()] == [c for c in f"Tel.: {n}, or so" if not c.isdigit()]
     assert {t: found[t] for t in others} == {t: (t, 0) for t in others}
+
+
+def test_keys_without_digits_are_replaced(spark):
+    # Keys made up for this test.
+    keys = ["AKIA" + "QWERTZUIOPASDFGH", "ASIA" + "QWERTZUIOPASDFGH", "abcdef" * 6,
+            *(p + "qwertzuiopasdfgh" for p in ("sk_", "pk-", "ghp_", "gho_", "xoxb-", "xoxp-"))]
+    found = replaced(spark, [f"the key {k} opens it" for k in keys])
+    assert all(n == 1 and k not in text for k, (text, n) in zip(keys, (found[f"the key {k} opens it"] for k in keys), strict=True))
