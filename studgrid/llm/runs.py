@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables, with the settings meant for production.
 
 Every function takes a session and a folder that holds ``documents.parquet``,
-``labels.parquet`` and ``benchmark.parquet``, and returns one DataFrame.
+``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``, and returns one DataFrame.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studgrid.llm.centroids import cluster_vectors
 from studgrid.llm.language_model import score_texts
 from studgrid.llm.mixture import Mixture
 from studgrid.llm.near_duplicates import near_duplicates
@@ -84,3 +85,8 @@ def rule_filtered_documents(spark: SparkSession, base: str) -> DataFrame:
     """Rule counts of every document and whether it passes them and the forest."""
     return filter_by_rules(read_table(spark, base, "documents"), read_table(spark, base, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding vector, of eight."""
+    return cluster_vectors(read_table(spark, base, "embeddings"))
