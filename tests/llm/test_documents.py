@@ -64,11 +64,8 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [r.kept for r in rows if r.doc_id is None] == [True]
 
 
-def test_copies_near_the_original_only_stay_in_its_group(spark):
-    base, texts = prose(3, 300).split(), []
-    for c in range(1000):
-        rng = random.Random(c)
-        texts.append(" ".join(f"changed{rng.random()}" if c and rng.random() < 0.026 else w for w in base))
+def all_pairs_groups(texts):
+    """The smallest number that links of 75 % reach from each text."""
     sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
@@ -76,8 +73,38 @@ def test_copies_near_the_original_only_stay_in_its_group(spark):
             if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
+    return group
+
+
+def changed(words, seed, share):
+    rng = random.Random(seed)
+    return [f"changed{rng.random()}" if rng.random() < share else w for w in words]
+
+
+def test_copies_near_the_original_only_stay_in_its_group(spark):
+    base = prose(3, 300).split()
+    texts = [" ".join(changed(base, c, 0.026 if c else 0)) for c in range(1000)]
     rows = near_duplicates(frame(spark, texts).repartition(8)).collect()
-    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(all_pairs_groups(texts)))
+
+
+@pytest.mark.parametrize("exhaustive, least", [(False, 0.98), (True, 0.999)])
+def test_groups_without_an_original_lose_few_links(spark, exhaustive, least):
+    """Chains and trees of edits: each text changes an earlier one, so most members of a group are unlike."""
+    texts = []
+    for g in range(8):
+        made, rng = [prose(50 + g, 250).split()], random.Random(g)
+        for c in range(90):
+            made.append(changed(made[-1 if g % 2 else rng.randrange(len(made))], 1000 * g + c, 0.024))
+        texts += [" ".join(words) for words in made]
+    order = random.Random(1).sample(range(len(texts)), len(texts))
+    texts = [texts[i] for i in order]
+    true = all_pairs_groups(texts)
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts).repartition(8), exhaustive=exhaustive).collect()}
+    together = [(i, t) for i, t in enumerate(true) if i != t]
+    assert len(together) > 300
+    assert sum(found[i] == found[t] for i, t in together) >= least * len(together)
+    assert all(true[i] == true[c] for i, c in found.items())
 
 
 def test_passages_match_a_plain_search(spark):
