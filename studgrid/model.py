@@ -83,7 +83,7 @@ def _c(name: str, dtype: str, nullable: bool = True, max_len: int | None = None)
 # Character limit of a string column that declares none.
 DEFAULT_STRING_LIMIT = 255
 
-# The twelve tables of the catalog.  Column limits are the widest length any
+# The tables of the catalog.  Column limits are the widest length any
 # declaration of the column allows; "not null" marks the required columns.
 SPECS: dict[str, TableSpec] = {
     s.name: s
@@ -184,6 +184,15 @@ SPECS: dict[str, TableSpec] = {
             ),
             ("inventory_id", "set_num"),
         ),
+        TableSpec(
+            "inventory_minifigs",
+            (
+                _c("inventory_id", "bigint", False),
+                _c("fig_num", "string", False),
+                _c("quantity", "int"),
+            ),
+            ("inventory_id", "fig_num"),
+        ),
         TableSpec(
             "inventory_parts",
             (
@@ -208,7 +217,7 @@ SPECS: dict[str, TableSpec] = {
     )
 }
 
-# The eleven source tables (the report log is the warehouse's own output).
+# The source tables that the loads and checks cover (the report log is the warehouse's own output).
 SOURCE_TABLES: tuple[str, ...] = (
     "colors",
     "part_categories",
@@ -222,6 +231,8 @@ SOURCE_TABLES: tuple[str, ...] = (
     "inventory_sets",
     "inventory_parts",
 )
+# The same with the figures of inventories.
+CATALOG_TABLES: tuple[str, ...] = SOURCE_TABLES + ("inventory_minifigs",)
 ALL_TABLES: tuple[str, ...] = SOURCE_TABLES + ("report_log",)
 
 # Tables whose first column is a single-column primary key.

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studgrid.model import ALL_TABLES, SOURCE_TABLES
+from studgrid.model import ALL_TABLES, CATALOG_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, refresh
+from studgrid.plans import baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, schedule
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources import jdbc
+from studgrid.sources.named import publish
 from studgrid.sources.store import TableStore
 from studgrid.sources.tables import read_table, read_tables, table_path
 from studgrid.streaming import lines_stream, report_stream
@@ -549,3 +550,38 @@ def color_year_range_check(spark: SparkSession, base: str) -> DataFrame:
 def part_category_review(spark: SparkSession, base: str, min_confidence: float = 0.8) -> DataFrame:
     """Parts whose name points to another category with high confidence, for a catalog review."""
     return learn.part_category_review(*_t(spark, base, "parts", "part_categories"), min_confidence)
+
+
+# -- named tables, part lists and schedules -------------------------------------
+def publish_named_tables(spark: SparkSession, base: str, source_db: str = "source", mart_db: str = "mart") -> DataFrame:
+    """Make the source tables and the mart readable by name, as two databases."""
+    return publishing.publish_named_tables(spark, read_tables(spark, base, CATALOG_TABLES), source_db, mart_db)
+
+
+def set_bill_of_materials(spark: SparkSession, base: str) -> DataFrame:
+    """Every part and color needed to build each set, figures and nested sets included."""
+    return pieces.set_bill_of_materials(
+        *_t(spark, base, "set_catalog", "inventories", "inventory_sets", "inventory_minifigs", "inventory_parts"))
+
+
+def fact_part_usage(spark: SparkSession, base: str, mart_db: str = "mart") -> DataFrame:
+    """Publish the usage fact in the mart, in the order of years, and read it back by name."""
+    usage = pieces.fact_part_usage(*_t(spark, base, "inventory_parts", "inventories", "set_catalog", "parts"))
+    publish({"fact_part_usage": usage.repartitionByRange("year", "part_num").sortWithinPartitions("year", "part_num")}, mart_db)
+    return spark.table(f"`{mart_db}`.fact_part_usage")
+
+
+def buildable_sets(spark: SparkSession, base: str, owned: list[str] | None = None) -> DataFrame:
+    """How much of every set can be built from the owned sets' pieces (default: all sets of the latest year)."""
+    stock = None if owned is None else spark.createDataFrame([(n,) for n in owned], "set_num string")
+    return pieces.buildable_sets(*_t(spark, base, "set_catalog", "inventories", "inventory_parts"), stock)
+
+
+def figure_inventory_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The figures that each inventory holds."""
+    return pieces.figure_inventory_summary(*_t(spark, base, "inventory_minifigs", "inventories", "minifigs"))
+
+
+def report_schedule_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of days on which a report did not run."""
+    return schedule.report_schedule_gaps(read_table(spark, base, "report_log"))

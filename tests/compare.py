@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "colors part_categories themes parts part_relationships elements set_catalog minifigs "
-    "inventories inventory_sets inventory_parts report_log"
+    "inventories inventory_sets inventory_minifigs inventory_parts report_log"
 ).split()
 
 

@@ -4,13 +4,19 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, hierarchy, loads, mart, orphan_jobs, report
+from studgrid.plans import baskets, catalog, hierarchy, loads, mart, orphan_jobs, pieces, publishing, report, schedule
 from studgrid.sources import jdbc
 from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
 CASES = {
+    "publish_named_tables": (runs.publish_named_tables, publishing.PUBLISH_NAMED_TABLES_SQL),
+    "set_bill_of_materials": (runs.set_bill_of_materials, pieces.SET_BILL_OF_MATERIALS_SQL),
+    "fact_part_usage": (runs.fact_part_usage, pieces.FACT_PART_USAGE_SQL),
+    "buildable_sets": (runs.buildable_sets, pieces.BUILDABLE_SETS_SQL),
+    "figure_inventory_summary": (runs.figure_inventory_summary, pieces.FIGURE_INVENTORY_SUMMARY_SQL),
+    "report_schedule_gaps": (runs.report_schedule_gaps, schedule.REPORT_SCHEDULE_GAPS_SQL),
     "category_color_report": (runs.category_color_report, report.CATEGORY_COLOR_REPORT_SQL),
     "category_color_report_matrix": (runs.category_color_report_matrix, report.CATEGORY_COLOR_REPORT_MATRIX_SQL),
     "resolve_dimension_name": (runs.resolve_dimension_name, report.RESOLVE_COLOR_NAME_SQL),
