@@ -8,11 +8,13 @@ the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, CATALOG_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, schedule
+from studgrid.plans import appends, baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, schedule
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources import jdbc
@@ -456,8 +458,6 @@ EMBEDDED_DB_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 def export_to_relational_db(spark: SparkSession, base: str, mode: str = "create") -> DataFrame:
     """Copy colors into a database private to this process in 1,000-row batches and read it back."""
-    import uuid
-
     url = f"jdbc:derby:memory:studgrid_{uuid.uuid4().hex[:10]};create=true"
     props = {"driver": EMBEDDED_DB_DRIVER}
     colors = read_table(spark, base, "colors")
@@ -585,3 +585,9 @@ def figure_inventory_summary(spark: SparkSession, base: str) -> DataFrame:
 def report_schedule_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Stretches of days on which a report did not run."""
     return schedule.report_schedule_gaps(read_table(spark, base, "report_log"))
+
+
+def append_declared_tables(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Append the source tables to declared ones, in a new database unless one is named."""
+    target = database or f"declared_{uuid.uuid4().hex[:12]}"
+    return appends.append_declared_tables(spark, read_tables(spark, base, CATALOG_TABLES), target)

@@ -4,7 +4,7 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import baskets, catalog, hierarchy, loads, mart, orphan_jobs, pieces, publishing, report, schedule
+from studgrid.plans import appends, baskets, catalog, hierarchy, loads, mart, orphan_jobs, pieces, publishing, report, schedule
 from studgrid.sources import jdbc
 from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 
 CASES = {
     "publish_named_tables": (runs.publish_named_tables, publishing.PUBLISH_NAMED_TABLES_SQL),
+    "append_declared_tables": (runs.append_declared_tables, appends.APPEND_DECLARED_TABLES_SQL),
     "set_bill_of_materials": (runs.set_bill_of_materials, pieces.SET_BILL_OF_MATERIALS_SQL),
     "fact_part_usage": (runs.fact_part_usage, pieces.FACT_PART_USAGE_SQL),
     "buildable_sets": (runs.buildable_sets, pieces.BUILDABLE_SETS_SQL),
