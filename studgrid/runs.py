@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, CATALOG_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import appends, baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, schedule
+from studgrid.plans import appends, baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, rollups, schedule
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources import jdbc
@@ -591,3 +591,10 @@ def append_declared_tables(spark: SparkSession, base: str, database: str | None
     """Append the source tables to declared ones, in a new database unless one is named."""
     target = database or f"declared_{uuid.uuid4().hex[:12]}"
     return appends.append_declared_tables(spark, read_tables(spark, base, CATALOG_TABLES), target)
+
+
+def usage_rollups(spark: SparkSession, base: str, mart_db: str = "mart") -> DataFrame:
+    """Store usage summaries in the mart, and answer every level from them."""
+    summaries = rollups.usage_summaries(*_t(spark, base, "inventory_parts", "parts", "inventories", "set_catalog"))
+    publish({"usage_summaries": summaries}, mart_db)
+    return rollups.usage_rollups(spark.table(f"`{mart_db}`.usage_summaries"))
