@@ -26,6 +26,7 @@ SEED = 8
 EVERY = 8
 ANCHOR = 5
 SKIPPED = 0.2
+MEETINGS = 2**20
 SPANS = ["start", "stop", "first_start", "first_stop", "matched"]
 
 
@@ -69,18 +70,35 @@ class _BestBefore:
 
 
 def anchors(index: tuple[np.ndarray, np.ndarray], runs: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start, start in the first text, words) of the longest stretches whose runs follow each other in both."""
+    """(start, start in the first text, words) of all longest stretches whose runs follow each other in both.
+
+    ``index`` holds the first text's runs in order of value and where each
+    lies.  A run meets every place that has it.  Places are taken in blocks, so
+    memory does not grow with the square of what a text repeats.
+    """
     keys, places = index
-    if not len(keys) or not len(runs):
-        return []
-    at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
-    x = np.flatnonzero(keys[at] == runs)
+    low, high = np.searchsorted(keys, runs, "left"), np.searchsorted(keys, runs, "right")
+    x = np.flatnonzero(high > low)
     if not len(x):
         return []
-    y = places[at[x]]
-    cut = np.flatnonzero(np.append(True, (np.diff(x) != 1) | (np.diff(y) != 1)))
-    size = np.diff(np.append(cut, len(x))) + ANCHOR - 1
-    return list(zip(x[cut].tolist(), y[cut].tolist(), size.tolist(), strict=True))
+    met = high[x] - low[x]
+    done, out = np.cumsum(met), np.zeros((0, 3), np.int64)
+    cuts = np.unique(np.searchsorted(done, np.arange(0, done[-1], MEETINGS), "right"))
+    for part in np.split(np.arange(len(x)), cuts[cuts > 0]):
+        n = met[part]
+        own = np.repeat(x[part], n)
+        first = places[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[x[part]], n)]
+        out = _joined(np.concatenate([out, np.stack([own, first, np.ones_like(own)], 1)]))
+    out = out[np.lexsort((out[:, 1], out[:, 0]))]
+    return [(i, j, n + ANCHOR - 1) for i, j, n in out.tolist()]
+
+
+def _joined(found: np.ndarray) -> np.ndarray:
+    """Stretches of runs as (start, start in the first text, runs), those that continue another joined to it."""
+    found = found[np.lexsort((found[:, 0], found[:, 1] - found[:, 0]))]
+    start, first, n = found.T
+    head = np.flatnonzero(np.append(True, (np.diff(first - start) != 0) | (start[1:] != start[:-1] + n[:-1])))
+    return np.stack([start[head], first[head], np.add.reduceat(n, head)], 1)
 
 
 def chains(found: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
@@ -110,28 +128,35 @@ def chains(found: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]
     return out
 
 
-def _aligned(a: list[int], b: list[int]) -> int:
-    """Most words that two short stretches share in order."""
-    row = [0] * (len(b) + 1)
-    for x in a:
-        last = 0
-        for j, y in enumerate(b, 1):
-            last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
-    return row[-1]
+def _aligned(a: np.ndarray, b: np.ndarray) -> int:
+    """Most words that two stretches share in order.
+
+    One bit for each word of ``b`` tells whether the best alignment so far
+    leaves it free, so a word of ``a`` takes one addition.
+    """
+    every = free = (1 << len(b)) - 1
+    for word in a:
+        equal = free & int.from_bytes(np.packbits(b == word, bitorder="little").tobytes(), "little")
+        free = (free + equal | free - equal) & every
+    return len(b) - free.bit_count()
 
 
 def passages(first: np.ndarray, index: tuple, words: np.ndarray, runs: np.ndarray, least: int) -> list[tuple]:
-    """Repeated passages of at least ``least`` words: the span in either text and the words that match."""
-    out = []
+    """Repeated passages of at least ``least`` words: the span in either text and the words that match.
+
+    A text that repeats itself matches in many ways.  The best come first, and
+    one whose words all lie in those before it is left out.
+    """
+    out, covered = [], np.zeros(len(words), bool)
     for chain in chains(anchors(index, runs)):
         start, first_start, _ = chain[0]
         stop, first_stop = chain[-1][0] + chain[-1][2], chain[-1][1] + chain[-1][2]
-        if stop - start < least:
+        if stop - start < least or covered[start:stop].all():
             continue
+        covered[start:stop] = True
         matched = sum(n for _, _, n in chain)
         for (x, y, n), (x2, y2, _) in zip(chain[:-1], chain[1:], strict=True):
-            if max(x2 - x, y2 - y) - n <= 64:
-                matched += _aligned(words[x + n:x2].tolist(), first[y + n:y2].tolist())
+            matched += _aligned(words[x + n:x2], first[y + n:y2])
         out.append((start, stop, first_start, first_stop, matched))
     return out
 
@@ -184,8 +209,8 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
         bounds = lambda words: np.array([0, len(words)])
         if held[0] is not first:
             runs, at = windows(first, bounds(first), ANCHOR)
-            keys, places = np.unique(runs, return_index=True)
-            held[:] = first, (keys, at[places])
+            order = np.argsort(runs, kind="stable")
+            held[:] = first, (runs[order], at[order])
         return passages(first, held[1], own, windows(own, bounds(own), ANCHOR)[0], least)
 
     def describe(block: TextBlock) -> list[np.ndarray]:
