@@ -19,3 +19,12 @@ def wider(schema: StructType, **columns: str) -> StructType:
     """A copy of ``schema`` with more columns, given by name and type."""
     added = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
     return StructType([*schema.fields, *added.fields])
+
+
+def unused(columns: list[str], name: str) -> str:
+    """``name``, numbered if needed, so that no column has it."""
+    taken, free, n = {c.lower() for c in columns}, name, 1
+    while free in taken:
+        n += 1
+        free = f"{name}_{n}"
+    return free
