@@ -122,6 +122,16 @@ def test_direct_load_never_replaces_an_existing_table(spark):
     assert target.read("colors").count() == 3
 
 
+def test_direct_load_keeps_undeclared_columns(spark):
+    root = new_run_dir(spark, "direct-extra")
+    colors = spark.read.parquet(f"{data_dir('sf0.001')}/colors.parquet").withColumn("note", F.concat(F.lit("n"), "id"))
+    staging, target = TableStore(spark, root + "/staging"), TableStore(spark, root + "/target")
+    assert loads.load_direct({"colors": colors}, staging, target).first().published
+    for store in (staging, target):
+        assert store.read("colors").columns == colors.columns
+        assert store.read("colors").where("note = concat('n', id)").count() == colors.count()
+
+
 def test_adopted_files_are_read_not_copied(spark):
     src = new_run_dir(spark, "given")
     spark.range(5).write.parquet(src)
