@@ -114,9 +114,12 @@ def similar_inventory_pairs(inventory_parts: DataFrame, threshold: float = 0.9)
                F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("_y")]
     contents = items.groupBy("inventory_id").agg(*content)
     firsts = contents.groupBy("_n", "_x", "_y").agg(F.min("inventory_id").alias("_first"))
-    members = cut_lineage(contents.join(firsts, ["_n", "_x", "_y"]).select("_first", "inventory_id"))
-    different = members.where("_first = inventory_id").select("inventory_id")
-    found = _similar_sets(cut_lineage(items.join(different, "inventory_id", "left_semi")), threshold)
+    sized = cut_lineage(contents.join(firsts, ["_n", "_x", "_y"]).select("_first", "inventory_id", "_n"))
+    members = sized.drop("_n")
+    different = sized.where("_first = inventory_id").select("inventory_id", "_n")
+    # A set is at best as similar to a different one as to itself with one more item, so small sets need no comparison.
+    large = different.where(F.col("_n") / (F.col("_n") + 1) >= F.lit(threshold))
+    found = _similar_sets(cut_lineage(items.join(large, "inventory_id", "left_semi")), threshold)
     itself = different.select(F.col("inventory_id").alias("inventory_a"), F.col("inventory_id").alias("inventory_b"),
                               F.lit(1.0).alias("jaccard"))
     return (
