@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studgrid.model import ALL_TABLES, CATALOG_TABLES, SOURCE_TABLES
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import appends, baskets, catalog, hierarchy, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, rollups, schedule
+from studgrid.plans import (
+    appends, baskets, catalog, hierarchy, key_repair, learn, loads, mart, orphan_jobs, pieces, publishing, refresh, rollups,
+    schedule, set_documents as documents,
+)
 from studgrid.plans import report as rpt
 from studgrid.session import new_run_dir
 from studgrid.sources import jdbc
@@ -598,3 +601,15 @@ def usage_rollups(spark: SparkSession, base: str, mart_db: str = "mart") -> Data
     summaries = rollups.usage_summaries(*_t(spark, base, "inventory_parts", "parts", "inventories", "set_catalog"))
     publish({"usage_summaries": summaries}, mart_db)
     return rollups.usage_rollups(spark.table(f"`{mart_db}`.usage_summaries"))
+
+
+def repair_near_miss_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Repair text keys that miss their parent only by case or white space, in copies of all child tables."""
+    return key_repair.repair_near_miss_keys(read_tables(spark, base, CATALOG_TABLES), new_run_dir(spark, "repaired-keys"))
+
+
+def set_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Write each set with its theme, pieces and figures as one JSON object."""
+    built = documents.set_documents(*_t(
+        spark, base, "set_catalog", "themes", "inventories", "inventory_parts", "inventory_minifigs", "parts", "colors", "minifigs"))
+    return documents.publish_documents(built, new_run_dir(spark, "set-documents"))

@@ -31,6 +31,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -4,13 +4,17 @@ import pytest
 
 from studgrid import runs
 from studgrid.operators import constraints, dedup, impute, orphans, profile
-from studgrid.plans import appends, baskets, catalog, hierarchy, loads, mart, orphan_jobs, pieces, publishing, report, schedule
+from studgrid.plans import (
+    appends, baskets, catalog, hierarchy, key_repair, loads, mart, orphan_jobs, pieces, publishing, report, schedule, set_documents,
+)
 from studgrid.sources import jdbc
 from studgrid.streaming import lines_stream, report_stream
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
 CASES = {
+    "repair_near_miss_keys": (runs.repair_near_miss_keys, key_repair.REPAIR_NEAR_MISS_KEYS_SQL),
+    "set_documents": (runs.set_documents, set_documents.SET_DOCUMENTS_SQL),
     "publish_named_tables": (runs.publish_named_tables, publishing.PUBLISH_NAMED_TABLES_SQL),
     "append_declared_tables": (runs.append_declared_tables, appends.APPEND_DECLARED_TABLES_SQL),
     "set_bill_of_materials": (runs.set_bill_of_materials, pieces.SET_BILL_OF_MATERIALS_SQL),
