@@ -1,10 +1,10 @@
 """Mixing sources to target weights, in blocks of a fixed number of words.
 
 The words of each source are packed into blocks.  Every source gets as many
-slots of the mixture as its target needs; slots are dealt to output shards by
-a pseudorandom permutation, so a shard's counts of sources are a multinomial
-draw, given the totals.  A source's slots take its blocks in the order of
-another permutation, and join them by index.
+slots of the mixture as its target needs, and a multinomial draw tells how many
+of them lie in each output shard.  Shards are then filled side by side: a
+source's slots take its blocks in the order of a pseudorandom permutation, and
+join them by index.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _BREAK = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 _ROUNDS = 16
 _PER_BUCKET = 5000
+_PER_TASK = 10_000
 
 
 def permuted(at: Column, size: Column, *keys: Column) -> Column:
@@ -64,7 +65,8 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
 
 
 class Mixture:
-    """A planned mixture of ``documents``; nothing is read before a result is asked for, but the word counts.
+    """A planned mixture of ``documents``; its words are counted and its shards drawn at once, texts are
+    read when a result is asked for.
 
     ``share`` is the mixture's size in proportion to all words, ``most`` how
     often a source (and so a document) may be repeated.  A null or empty text
@@ -86,8 +88,9 @@ class Mixture:
             source_targets(sums, weights, share, most)
             .withColumn("blocks", blocks)
             .withColumn("slots", F.when(blocks > 0, F.least(most * blocks, F.round(
-                F.col("target") * blocks / F.col("source_size")).cast("long"))).otherwise(F.lit(0)).cast("long"))
-            .withColumn("first_slot", F.sum("slots").over(Window.orderBy("source_no")) - F.col("slots")), "sources")
+                F.col("target") * blocks / F.col("source_size")).cast("long"))).otherwise(F.lit(0)).cast("long")), "sources")
+        self.tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.counts = stored(self.shard_counts(), "counts")
         before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         self.offsets = sums.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0))).drop("size").join(
             self.sources.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
@@ -103,18 +106,32 @@ class Mixture:
             .withColumn("begin", F.col("begin") + F.col("offset"))
         )
 
-    def slots(self) -> DataFrame:
-        """``(shard, slot, source_no, block)``: which block of which source fills each slot of the mixture."""
-        total = F.sum("slots").over(Window.partitionBy())
-        chunk = 10_000
-        parts = self.sources.withColumn("total", total).where("slots > 0").withColumn(
-            "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(chunk).cast("long"))))
-        drawn = parts.repartition("source_no", "part").withColumn("draw", F.explode(F.sequence(
+    def shard_counts(self) -> DataFrame:
+        """``(shard, source_no, blocks, n, first)``: the slots that each source gets in each shard.
+
+        A source's slots fall on the shards at random, so its counts are a
+        multinomial draw that adds up to what its target needs.  ``first`` is
+        the number of its slots in earlier shards.
+        """
+        shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / self.shard_slots)
+        chunk = F.lit(_PER_TASK).cast("long")
+        parts = self.sources.withColumn("shards", shards).where("slots > 0").withColumn(
+            "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, chunk)))
+        drawn = parts.repartition(self.tasks, "source_no", "part").withColumn("draw", F.explode(F.sequence(
             "part", F.least(F.col("part") + chunk, F.col("slots")) - 1)))
-        slot = permuted(F.col("first_slot") + F.col("draw"), F.col("total"), F.lit(self.seed))
+        shard = F.pmod(F.xxhash64(F.lit(self.seed), "source_no", "draw"), F.col("shards"))
+        counts = drawn.groupBy("source_no", "blocks", shard.alias("shard")).agg(F.count("*").alias("n"))
+        first = F.sum("n").over(Window.partitionBy("source_no").orderBy("shard")) - F.col("n")
+        return counts.select("shard", "source_no", "blocks", "n", first.alias("first"))
+
+    def slots(self) -> DataFrame:
+        """``(shard, slot, source_no, block)``: which block of which source fills each slot of a shard."""
+        # With a stated number of tasks the few rows of counts are not put into one.
+        filled = self.counts.repartition(self.tasks, "shard").withColumn(
+            "draw", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
         block = permuted(F.pmod("draw", "blocks"), F.col("blocks"), F.lit(self.seed), F.col("source_no"))
-        return drawn.select(slot.alias("slot"), "source_no", block.alias("block")).select(
-            F.floor(F.col("slot") / self.shard_slots).alias("shard"), "slot", "source_no", "block")
+        mixed = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self.seed), "draw", "source_no"), "source_no", "draw")
+        return filled.select("shard", (F.row_number().over(mixed) - 1).alias("slot"), "source_no", block.alias("block"))
 
     def _pieces(self, placed: DataFrame, *columns: str) -> DataFrame:
         """A row for each block that a document has words in, with the words ``start`` to ``start + words``."""
