@@ -25,8 +25,9 @@ _END = np.uint64(0x9D8F0B3C5A7E1246)
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _FLUSH = 2_000_000
 _FLOORS = np.array([1, *(int(np.ceil(GROWTH**q)) for q in range(1, 100))], float)
-# The middle count of each level; level 0 is a count of 0.
-COUNT_OF = np.concatenate([[0.0], (_FLOORS[:-1] + np.maximum(_FLOORS[1:] - 1, _FLOORS[:-1])) / 2])
+# The least and the greatest count of each level; level 0 is a count of 0.
+LEAST = np.concatenate([[0.0], _FLOORS[:-1]])
+MOST = np.concatenate([[0.0], np.maximum(_FLOORS[1:] - 1, _FLOORS[:-1])])
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -160,7 +161,7 @@ class Segment:
         first, size = self.first[part.astype(np.int64)], self.size[part.astype(np.int64)]
         left = np.flatnonzero(size)
         q = 0
-        while len(left) and q < len(COUNT_OF) - 1:
+        while len(left) and q < len(LEAST) - 1:
             q += 1
             at, bits = _entry(keys[left], q, size[left])
             left = left[self.cells[(first[left] + at).astype(np.int64)] & bits == bits]
@@ -169,12 +170,15 @@ class Segment:
 
 
 def _log_probabilities(words: np.ndarray, pairs: np.ndarray, before: np.ndarray, totals: dict, trust: float) -> np.ndarray:
-    """log10 of each token's probability, from the levels of the word, of the pair and of the word before."""
+    """log10 of each token's probability, from the levels of the word, of the pair and of the word before.
+
+    Words and pairs take the least count of their level and the word before the
+    greatest, so the probabilities of all words after it never add up to more than 1.
+    """
     n, discount = max(totals["tokens"], 1), totals["discount"]
-    unseen = max(discount * totals["n_words"] / n, 1 / (n + 1))
-    alone = np.where(words > 0, np.maximum(COUNT_OF[words] - discount, 1e-3) / n, unseen)
-    history = COUNT_OF[before]
-    return np.log10((np.minimum(COUNT_OF[pairs], history) + trust * alone) / (history + trust))
+    unseen = discount * totals["n_words"] / n if totals["n_words"] else 0.5
+    alone = np.where(words > 0, (LEAST[words] - discount) / n, unseen)
+    return np.log10((LEAST[pairs] + trust * alone) / (MOST[before] + trust))
 
 
 def score_texts(documents: DataFrame, training: Column, text: str = "text", trust: float = 100.0,

@@ -152,6 +152,23 @@ def test_language_model_base_is_exact_and_segments_agree(spark):
     assert parts == pytest.approx({i: r.score for i, r in rows.items()})
 
 
+def test_word_probabilities_add_up_to_at_most_one():
+    import numpy as np
+
+    from studgrid.llm.language_model import _log_probabilities, levels_of
+
+    rng = np.random.default_rng(5)
+    for spread in (1.1, 1.5, 3.0):
+        pairs = rng.zipf(spread, (40, 40)).clip(0, 10**6) * (rng.random((40, 40)) < 0.3)
+        after, before = pairs.sum(0), pairs.sum(1)
+        seen = after > 0
+        totals = {"tokens": int(after.sum()), "n_words": int(seen.sum()), "discount": 0.7}
+        for i in range(40):
+            levels = lambda counts: levels_of(np.append(counts[seen], 0))
+            logs = _log_probabilities(levels(after), levels(pairs[i]), np.full(seen.sum() + 1, levels_of(before[i:i + 1])[0]), totals, 100.0)
+            assert 0.3 < (10**logs).sum() <= 1 + 1e-9
+
+
 def test_repeated_passages_are_found_and_others_left_alone(spark):
     passage = prose(7, 80).split()
     fuzzy = [w if i % 19 else "other" for i, w in enumerate(passage)]
@@ -202,6 +219,14 @@ def test_mixture_keeps_targets_and_texts(spark):
     assert sorted(b.slot for b in blocks) == list(range(len(blocks)))
     assert all(len(b.text.split()) == b.n_words <= 16 for b in blocks)
     assert sum(b.n_words for b in blocks) == sum(totals.values())
+    # Many small shards: every slot is filled once, and no source is bound to some of them.
+    small = Mixture(docs, [5.0, 2.0, 1.0], block_words=16, shard_slots=100)
+    shards = {}
+    for b in small.blocks().collect():
+        shards.setdefault(b.shard, []).append((b.slot, b.source))
+    assert len(shards) == -(-len(blocks) // 100) and all(sorted(n for n, _ in s) == list(range(len(s))) for s in shards.values())
+    assert sum(map(len, shards.values())) == len(blocks) and all(50 < len(s) < 150 for s in shards.values())
+    assert all(len({source for _, source in s}) == len(targets) for s in shards.values())
 
 
 def test_ordinal_model_orders_four_grades():
