@@ -1,21 +1,15 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from studgrid.functions.text import (
-    coalesce_zero,
-    concat_message,
     edge_trim,
     name_equals,
     report_key,
-    run_timestamp,
     trimmed_key,
 )
 
 __all__ = [
-    "coalesce_zero",
-    "concat_message",
     "edge_trim",
     "name_equals",
     "report_key",
-    "run_timestamp",
     "trimmed_key",
 ]

@@ -1,4 +1,4 @@
-"""Scalar expressions: name matching, keys, messages and timestamps.
+"""Scalar expressions for matching names and keys.
 
 Names are looked up the way the catalog's database compares text: case is
 ignored and trailing spaces do not count, while leading and inner white
@@ -7,8 +7,6 @@ space do.  Keys, in contrast, are always compared exactly.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,22 +35,3 @@ def edge_trim(col: Column | str) -> Column:
 def trimmed_key(col: Column | str) -> Column:
     """Lower case with surrounding white space removed (near-miss matching)."""
     return F.lower(edge_trim(col))
-
-
-def coalesce_zero(col: Column | str) -> Column:
-    """Turn a missing measure into 0."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c, F.lit(0))
-
-
-def concat_message(label: str, col: Column | str) -> Column:
-    """``label`` followed by the value as text; a null value gives null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.concat(F.lit(label), c.cast("string"))
-
-
-def run_timestamp(at: _dt.datetime | None = None) -> Column:
-    """The run's time without zone: ``at`` when given, else the local clock."""
-    if at is None:
-        return F.localtimestamp()
-    return F.lit(at).cast("timestamp_ntz")

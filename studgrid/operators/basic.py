@@ -37,11 +37,6 @@ def filter_all_equal(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, conds))
 
 
-def select_distinct(df: DataFrame, col: str) -> DataFrame:
-    """The distinct values of one column."""
-    return df.select(col).distinct()
-
-
 def count_distinct(df: DataFrame, col: str, alias: str = "n") -> DataFrame:
     """One row with the exact number of distinct non-null values (0 for no rows)."""
     return df.agg(F.count_distinct(col).alias(alias))
@@ -67,13 +62,3 @@ def column_default(df: DataFrame, spec: TableSpec, defaults: dict[str, object])
             expr = value if hasattr(value, "_jc") else F.lit(value)
             out = out.withColumn(c.name, expr.cast(c.dtype))
     return out.select(*spec.column_names)
-
-
-def cast_to_text(col: str):
-    """An integer rendered as decimal text."""
-    return F.col(col).cast("string")
-
-
-def sort_by_count_desc(df: DataFrame, count_col: str, key: str) -> DataFrame:
-    """Largest count first, ties by key."""
-    return df.orderBy(F.desc(count_col), F.asc(key))
