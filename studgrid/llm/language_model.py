@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studgrid.llm.store import stored, wider
+from studgrid.llm.store import stored, unused, wider
 from studgrid.llm.words import TextBlock, mix, text_blocks
 
 GROWTH = 1.5
@@ -216,7 +216,7 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", trus
     names, at = documents.columns, documents.columns.index(text)
     end = int(levels_of(np.array([documents.where(training).count()]))[0])
     base = 0.1 / (totals["tokens"] + 0.1 * (totals["n_words"] + 1)) if totals["tokens"] else 1.0
-    partial = wider(documents.schema, n_known="long", _gain="double", _levels="binary")
+    partial = wider(documents.schema, n_known="long", **{unused(names, "_gain"): "double", unused(names, "_levels"): "binary"})
     final = wider(documents.schema, n_tokens="long", n_known="long", train_tokens="long", base_score="double", score="double")
 
     def add_segment(rows: DataFrame, segment, last: bool) -> DataFrame:

@@ -148,7 +148,10 @@ def test_language_model_base_is_exact_and_segments_agree(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert rows[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own))
         assert rows[i].score <= 0
-    parts = {r.doc_id: r.score for r in score_texts(docs, training, segment_bytes=3000).collect()}
+    clashing = docs.withColumn("_gain", F.lit("own")).withColumn("_levels", F.lit(1))
+    in_parts = score_texts(clashing, training, segment_bytes=3000).collect()
+    assert {(r._gain, r._levels) for r in in_parts} == {("own", 1)}
+    parts = {r.doc_id: r.score for r in in_parts}
     assert parts == pytest.approx({i: r.score for i, r in rows.items()})
 
 
