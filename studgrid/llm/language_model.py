@@ -9,10 +9,10 @@ after another until the filter says no.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,6 @@ GROWTH = 1.5
 BITS_PER_ENTRY = 16
 _END = np.uint64(0x9D8F0B3C5A7E1246)
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
-_FLUSH = 2_000_000
 _FLOORS = np.array([1, *(int(np.ceil(GROWTH**q)) for q in range(1, 100))], float)
 # The least and the greatest count of each level; level 0 is a count of 0.
 LEAST = np.concatenate([[0.0], _FLOORS[:-1]])
@@ -51,122 +50,129 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, mix(before * _PAIR + word, 14), block.counts + 1
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if counts is None:
-        keys = np.sort(keys)
-    else:
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    total = np.diff(np.append(new, len(keys))) if counts is None else np.add.reduceat(counts, new) if len(new) else counts
-    return keys[new], total.astype(np.int64)
+def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """The word keys, the word-pair keys and the numbers of tokens of some texts."""
+    return tuple(map(np.concatenate, zip(*(_tokens(block) for _, block in text_blocks(texts)), strict=True)))
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """The model in slices of the key range: exact word counts, and the filter of word and pair levels.
+def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the sum of each one's counts, and the place of each given key among them."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64), at
 
-    Tasks send sorted arrays of keys, one for each slice, not a row for each
-    n-gram; a frequent one takes one entry for each task.
+
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys as all their first bytes, then all second ones and so on, which compresses better."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
+def log_frequency_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The cells of a Bloom filter that holds every key once for each of its levels."""
+    cells = np.zeros(1 + int(levels.sum()) * BITS_PER_ENTRY // 64, np.uint64)
+    for q in range(1, int(levels.max(initial=0)) + 1):
+        at, bits = _entry(keys[levels >= q], q, np.uint64(len(cells)))
+        np.bitwise_or.at(cells, at.astype(np.int64), bits)
+    return cells
+
+
+def read_levels(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest level up to which the filter holds each key."""
+    level, left, q = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+    while len(left) and q < len(LEAST) - 1:
+        q += 1
+        at, bits = _entry(keys[left], q, np.uint64(len(cells)))
+        left = left[cells[at.astype(np.int64)] & bits == bits]
+        level[left] = q
+    return level
+
+
+def text_segments(documents: DataFrame, training: Column, text: str, size: int) -> DataFrame:
+    """``(segment, rows, trained)``: neighbouring documents with about ``size`` bytes of text packed into one row.
+
+    ``rows`` is an Arrow stream of the documents, to which a last column adds
+    whether each is one to learn from; ``trained`` counts those.
+    """
+    at = documents.columns.index(text)
+    marked = documents.withColumn(unused(documents.columns, "_training"), F.coalesce(training, F.lit(False)))
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table, sink = pa.Table.from_batches(held), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as stream:
+            stream.write_table(table)
+        trained = int(table.column(table.num_columns - 1).to_numpy().sum())
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), pa.array([trained])], names=["rows", "trained"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], size
+        for batch in batches:
+            length = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(length) // size, prepend=-1))
+            for low, high in zip(cuts, np.append(cuts[1:], len(length)), strict=True):
+                held.append(batch.slice(low, high - low))
+                room -= int(length[low:high].sum())
+                if room <= 0:
+                    yield packed(held)
+                    held, room = [], size
+        if held:
+            yield packed(held)
+
+    # Rows are large, so the writer has to look at its buffers after each of them.
+    return stored(marked.mapInArrow(pack, "rows binary, trained long").withColumn("segment", F.monotonically_increasing_id()),
+                  "segments", {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"})
+
+
+def segment_levels(segments: DataFrame, text: int, slices: int) -> DataFrame:
+    """What the model knows of each segment's distinct words and word pairs, by slices of the key range.
+
+    Every segment sends its sorted distinct keys, with their counts in training
+    texts, to the slices they belong to.  A slice sums the counts, builds its
+    filter and answers all segments from it: exact counts and levels of words,
+    and levels of pairs, in the order of the keys.  So the model is never in one
+    place, and a frequent n-gram takes one entry for each segment.  The first
+    row of a slice also has its totals.
     """
-    slices = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def send(arrays: list[list[np.ndarray]]) -> pa.RecordBatch:
-        rows = []
-        for pairs, parts in enumerate(arrays):
-            keys, counts = _summed(np.concatenate(parts))
-            cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
-            for s in range(slices):
-                k, n = keys[cuts[s]:cuts[s + 1]], counts[cuts[s]:cuts[s + 1]]
-                if len(k):
-                    # Most n-grams of a task occur once; only the others carry a count.
-                    once = n == 1
-                    rows.append((s, bool(pairs), k[once].tobytes(), k[~once].tobytes(), n[~once].astype(np.uint32).tobytes()))
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                          names=["slice", "pairs", "once", "often", "counts"])
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = [[], []]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in text_blocks(batch.column(0)):
-                for parts, keys in zip(held, _tokens(block)[:2], strict=True):
-                    parts.append(keys)
-                if sum(map(len, held[0])) > _FLUSH:
-                    yield send(held)
-                    held = [[], []]
-        if held[0]:
-            yield send(held)
-
-    def gather(table: pa.Table) -> pa.Table:
-        entries, out = [], {"slice": table["slice"].slice(0, 1)}
-        for pairs in (False, True):
-            rows = [r for r in table.select(["pairs", "once", "often", "counts"]).to_pylist() if r["pairs"] == pairs]
-            join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
-            once = join("once", np.uint64)
-            keys, counts = _summed(np.concatenate([once, join("often", np.uint64)]),
-                                   np.concatenate([np.ones(len(once), np.int64), join("counts", np.uint32)]))
-            entries.append((keys, levels_of(counts)))
-            if not pairs:
-                out |= {"words": [keys.tobytes()], "counts": [counts.tobytes()], "n_words": [len(keys)],
-                        "tokens": [int(counts.sum())], "once": [int((counts == 1).sum())],
-                        "twice": [int((counts == 2).sum())]}
-        cells = np.zeros(1 + sum(int(q.sum()) for _, q in entries) * BITS_PER_ENTRY // 64, np.uint64)
-        for keys, level in entries:
-            for q in range(1, int(level.max(initial=0)) + 1):
-                at, bits = _entry(keys[level >= q], q, np.uint64(len(cells)))
-                np.bitwise_or.at(cells, at.astype(np.int64), bits)
-        return pa.table(out | {"filter": [cells.tobytes()]})
-
-    return texts.mapInArrow(spread, "slice int, pairs boolean, once binary, often binary, counts binary").groupBy(
-        "slice").applyInArrow(gather, "slice int, words binary, counts binary, n_words long, tokens long, once long, "
-                                      "twice long, filter binary")
-
-
-@dataclass
-class Segment:
-    """Some neighbouring slices: sorted word keys with exact counts, and the filter's cells."""
-
-    slices: int
-    first: np.ndarray
-    size: np.ndarray
-    # Bytes, as they are read without a second copy in memory.
-    raw_words: bytes
-    raw_counts: bytes
-    raw_cells: bytes
-
-    words = property(lambda self: np.frombuffer(self.raw_words, np.uint64))
-    counts = property(lambda self: np.frombuffer(self.raw_counts, np.int64))
-    cells = property(lambda self: np.frombuffer(self.raw_cells, np.uint64))
-
-    @classmethod
-    def load(cls, rows: list, slices: int) -> Segment:
-        rows = sorted(rows, key=lambda r: r["slice"])
-        size = np.zeros(slices, np.uint64)
-        for r in rows:
-            size[r["slice"]] = len(r["filter"]) // 8
-        first = np.concatenate([[0], np.cumsum(size)[:-1]]).astype(np.uint64)
-        return cls(slices, first, size, *(b"".join(r[name] for r in rows) for name in ("words", "counts", "filter")))
-
-    def exact(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-        return np.where(self.words[at] == keys, self.counts[at], 0)
-
-    def level(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level up to which the filter holds each key (0 for keys of other segments)."""
-        level = np.zeros(len(keys), np.uint8)
-        part = (keys >> np.uint64(32)) * np.uint64(self.slices) >> np.uint64(32)
-        first, size = self.first[part.astype(np.int64)], self.size[part.astype(np.int64)]
-        left = np.flatnonzero(size)
-        q = 0
-        while len(left) and q < len(LEAST) - 1:
-            q += 1
-            at, bits = _entry(keys[left], q, size[left])
-            left = left[self.cells[(first[left] + at).astype(np.int64)] & bits == bits]
-            level[left] = q
-        return level
+            for segment, raw in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                table = pa.ipc.open_stream(raw.as_buffer()).read_all()
+                *both, tokens = _keys(table.column(text))
+                learned = np.repeat(table.column(table.num_columns - 1).to_numpy(), tokens)
+                columns = [np.arange(slices), np.full(slices, segment)]
+                for keys in both:
+                    keys, counts, _ = _counted(keys, learned)
+                    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
+                    spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+                    columns += [[_planes(keys[a:b]) for a, b in spans], [counts[a:b].astype(np.uint32).tobytes() for a, b in spans]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["slice", "segment", "words", "word_counts", "pairs", "pair_counts"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        out, entries, sizes = {"segment": asked["segment"]}, [], []
+        for keys, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
+            parts = [_from_planes(raw) for raw in asked[keys].to_pylist()]
+            sizes.append(np.cumsum([len(part) for part in parts])[:-1])
+            entries.append(_counted(np.concatenate(parts), np.frombuffer(b"".join(asked[counts].to_pylist()), np.uint32)))
+        (words, counts, at), (pairs, pair_counts, pair_at) = entries
+        cells = log_frequency_filter(np.concatenate([words, pairs]), levels_of(np.concatenate([counts, pair_counts])))
+        split = lambda values, cuts: [part.tobytes() for part in np.split(values, cuts)]
+        out |= {"counts": split(counts[at], sizes[0]), "words": split(read_levels(cells, words)[at], sizes[0]),
+                "pairs": split(read_levels(cells, pairs)[pair_at], sizes[1])}
+        for name, total in (("tokens", counts.sum()), ("n_words", (counts > 0).sum()), ("once", (counts == 1).sum()), ("twice", (counts == 2).sum())):
+            out[name] = np.append(total, np.zeros(len(asked) - 1, np.int64))
+        return pa.table({"slice": asked["slice"]} | out)
+
+    asked = segments.select("segment", "rows").mapInArrow(
+        ask, "slice long, segment long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    return stored(asked.groupBy("slice").applyInArrow(
+        answer, "slice long, segment long, counts binary, words binary, pairs binary, tokens long, n_words long, once long, twice long"), "levels")
 
 
 def _log_probabilities(words: np.ndarray, pairs: np.ndarray, before: np.ndarray, totals: dict, trust: float) -> np.ndarray:
@@ -182,7 +188,7 @@ def _log_probabilities(words: np.ndarray, pairs: np.ndarray, before: np.ndarray,
 
 
 def score_texts(documents: DataFrame, training: Column, text: str = "text", trust: float = 100.0,
-                segment_bytes: int = 96 << 20) -> DataFrame:
+                segment_bytes: int = 5 << 20) -> DataFrame:
     """``documents`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Learns from the rows where ``training`` holds.  Tokens are the words between
@@ -192,75 +198,38 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", trus
     counts smoothed by ``trust`` parts of the discounted word counts, where all
     unseen words share what the discount frees.
 
-    The model grows with the text.  It is broadcast in segments of at most
-    about ``segment_bytes``; with more than one, each adds its levels to the
-    rows before the last computes the scores.  With no training rows every
-    token is unseen.  Columns named like the new ones are replaced.
+    The texts are packed into segments of about ``segment_bytes``, which ask the
+    model for their distinct n-grams, so the work and the files grow no faster
+    than the text.  With no training rows every token is unseen.  Columns named
+    like the new ones are replaced.
     """
-    spark = documents.sparkSession
     documents = documents.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    model = stored(count_ngrams(documents.where(training).select(text)), "ngrams")
-    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sizes = model.select("slice", (F.length("words") + F.length("counts") + F.length("filter")).alias("bytes"),
-                         "n_words", "tokens", "once", "twice").orderBy("slice").collect()
-    totals = {k: sum(r[k] for r in sizes) for k in ("n_words", "tokens", "once", "twice")}
+    at = documents.columns.index(text)
+    segments = text_segments(documents, training, text, segment_bytes)
+    size = segments.agg(F.count("*").alias("n"), F.coalesce(F.sum("trained"), F.lit(0)).alias("trained")).first()
+    # A slice holds the keys of about ten segments at most.
+    slices = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size["n"] // 10)
+    levels = segment_levels(segments, at, slices)
+    totals = levels.agg(*(F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in ("n_words", "tokens", "once", "twice"))).first().asDict()
     totals["discount"] = min(0.95, max(0.05, totals["once"] / max(totals["once"] + 2 * totals["twice"], 1)))
-    segments, room = [[]], segment_bytes
-    for r in sizes:
-        if r["bytes"] > room and segments[-1]:
-            segments.append([])
-            room = segment_bytes
-        segments[-1].append(r["slice"])
-        room -= r["bytes"]
-
-    names, at = documents.columns, documents.columns.index(text)
-    end = int(levels_of(np.array([documents.where(training).count()]))[0])
+    end = int(levels_of(np.array([size["trained"]]))[0])
     base = 0.1 / (totals["tokens"] + 0.1 * (totals["n_words"] + 1)) if totals["tokens"] else 1.0
-    partial = wider(documents.schema, n_known="long", **{unused(names, "_gain"): "double", unused(names, "_levels"): "binary"})
-    final = wider(documents.schema, n_tokens="long", n_known="long", train_tokens="long", base_score="double", score="double")
-
-    def add_segment(rows: DataFrame, segment, last: bool) -> DataFrame:
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = segment.value
-            for batch in batches:
-                earlier = batch.num_columns > len(names)
-                for low, block in text_blocks(batch.column(at)):
-                    word, pair, tokens = _tokens(block)
-                    distinct, of = np.unique(word, return_inverse=True)
-                    counts = own.exact(distinct)
-                    begin = np.concatenate([[0], np.cumsum(tokens)[:-1]])
-                    known = np.add.reduceat((counts > 0).astype(np.int64)[of], begin)
-                    gain = np.add.reduceat(np.log10((counts + 0.1) / 0.1)[of], begin)
-                    levels = np.stack([own.level(distinct)[of], own.level(pair)], 1)
-                    rest = batch.slice(low, len(block))
-                    if earlier:
-                        known = known + rest.column(len(names)).to_numpy()
-                        gain = gain + rest.column(len(names) + 1).to_numpy()
-                        before = b"".join(rest.column(len(names) + 2).to_pylist())
-                        levels = np.maximum(levels, np.frombuffer(before, np.uint8).reshape(-1, 2))
-                    if last:
-                        history = np.append(end, levels[:-1, 0])
-                        history[begin] = end
-                        logs = _log_probabilities(levels[:, 0], levels[:, 1], history, totals, trust)
-                        columns = [tokens, known, np.full(len(block), totals["tokens"]),
-                                   gain + tokens * np.log10(base), np.add.reduceat(logs, begin)]
-                    else:
-                        cuts = np.append(begin, len(word))
-                        columns = [known, gain, [levels[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]]
-                    yield pa.RecordBatch.from_arrays(
-                        [*rest.columns[:len(names)], *map(pa.array, columns)],
-                        names=(final if last else partial).fieldNames())
-
-        return rows.mapInArrow(work, final if last else partial)
-
-    rows = documents
-    for i, segment in enumerate(segments):
-        last = i == len(segments) - 1
-        # One part of the model at a time passes through the JVM of the driver.
-        loaded = Segment.load(list(model.where(F.col("slice").isin(segment)).toLocalIterator()) if segment else [], slices)
-        shared = spark.sparkContext.broadcast(loaded)
-        rows = add_segment(rows, shared, last)
-        if not last:
-            rows = stored(rows, "levels")
-            shared.destroy()
-    return rows
+    schema = wider(documents.schema, n_tokens="long", n_known="long", train_tokens="long", base_score="double", score="double")
+
+    def score(segment: pa.Table, known: pa.Table) -> pa.Table:
+        rows = pa.ipc.open_stream(segment["rows"][0].as_buffer()).read_all()
+        word, pair, tokens = _keys(rows.column(at))
+        known = known.sort_by("slice")
+        read = lambda name, kind: np.frombuffer(b"".join(known[name].to_pylist()), kind)
+        of, pair_of = (np.unique(keys, return_inverse=True)[1] for keys in (word, pair))
+        counts, words, pairs = read("counts", np.int64), read("words", np.uint8)[of], read("pairs", np.uint8)[pair_of]
+        begin = np.concatenate([[0], np.cumsum(tokens)[:-1]])
+        history = np.append(end, words[:-1])
+        history[begin] = end
+        columns = [tokens, np.add.reduceat((counts > 0).astype(np.int64)[of], begin), np.full(len(tokens), totals["tokens"]),
+                   np.add.reduceat(np.log10((counts + 0.1) / 0.1)[of], begin) + tokens * np.log10(base),
+                   np.add.reduceat(_log_probabilities(words, pairs, history, totals, trust), begin)]
+        return pa.table([*rows.columns[:-1], *map(pa.array, columns)], names=schema.fieldNames())
+
+    return segments.select("segment", "rows").groupBy("segment").cogroup(
+        levels.select("segment", "slice", "counts", "words", "pairs").groupBy("segment")).applyInArrow(score, schema)

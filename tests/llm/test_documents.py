@@ -155,6 +155,18 @@ def test_language_model_base_is_exact_and_segments_agree(spark):
     assert parts == pytest.approx({i: r.score for i, r in rows.items()})
 
 
+def test_language_model_stores_texts_once(spark):
+    """However many segments the texts take, they and what the model knows of them are written once."""
+    from pathlib import Path
+
+    from studgrid.session import local_path, shared_root
+
+    folder = Path(local_path(shared_root(spark)))
+    before = set(folder.iterdir())
+    score_texts(frame(spark, [prose(i, 80) for i in range(60)]), F.lit(True), segment_bytes=3000).collect()
+    assert len(set(folder.iterdir()) - before) == 2
+
+
 def test_word_probabilities_add_up_to_at_most_one():
     import numpy as np
 
