@@ -69,7 +69,7 @@ def inventory_parts_stream_ingest(spark: SparkSession, folder: str, store: Table
         parsed = parse_records(records, LINE_SPEC, quoted_empty_is_null=False)
         valid = parsed.where(F.col("_reason").isNull()).select(*LINE_SPEC.column_names)
         bad = parsed.where(F.col("_reason").isNotNull()).select(
-            "file", "line_no", F.col("_reason").alias("reason"), F.col("text").alias("line"))
+            "file", "line_no", F.col("_reason").alias("reason"), F.col("_text").alias("line"))
         s_valid = store.stage(valid, "inventory_parts", "append")
         s_bad = store.stage(bad, "quarantine", "append")
         mark = spark.createDataFrame([(batch_id, s_valid.n_rows, s_bad.n_rows)], BATCHES_SCHEMA)

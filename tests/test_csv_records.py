@@ -77,3 +77,10 @@ def test_stream_keeps_line_breaks_and_numbers_rejected_lines(spark):
     out = inventory_parts_stream_ingest(spark, folder, store, new_run_dir(spark, "records-ck"))
     assert [tuple(r) for r in out.collect()] == [(1, "p\n1", 0, 2, False, "")]
     assert [(r.line_no, r.reason) for r in store.read("quarantine").collect()] == [(4, "misplaced or unclosed quote")]
+
+
+def test_each_record_is_parsed_once(spark):
+    """Valid and rejected rows are read from one parsed table, not each from the text again."""
+    folder = _file(spark, "part_categories.csv", "id,name\n1,a\nx,b\n")
+    for rows in ingest_csv(spark, folder, SPECS["part_categories"]):
+        assert "from_csv" not in rows._jdf.queryExecution().toString() and rows.count() == 1
