@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studgrid.llm.sampling import join_sample, sample_ids
-from studgrid.llm.store import wider
+from studgrid.llm.store import stored, wider
 from studgrid.llm.words import TextBlock, mix, text_blocks, windows
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
@@ -133,16 +132,20 @@ class IsolationForest:
     levels: int
 
     @classmethod
-    def fit(cls, data: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 1) -> IsolationForest:
-        """Each tree splits ``rows`` random rows at random values until they are alone or the tree is deep enough."""
+    def fit(cls, data: np.ndarray, counts: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 1) -> IsolationForest:
+        """Each tree splits ``rows`` random rows at random values until they are alone or the tree is deep enough.
+
+        ``data`` has the distinct rows and ``counts`` how often each occurs.
+        """
         rng = np.random.default_rng(seed)
-        rows = min(rows, len(data))
+        last = np.cumsum(counts)
+        rows = min(rows, int(last[-1]))
         levels = max(1, int(np.ceil(np.log2(max(rows, 2)))))
         shape = (trees, 2 ** (levels + 1))
         out = cls(np.zeros(shape, np.int16), np.full(shape, np.inf), np.zeros(shape, np.int32), np.zeros(shape),
                   rows, levels)
         for t in range(trees):
-            todo, used = [(0, rng.choice(len(data), rows, replace=False), 0)], 1
+            todo, used = [(0, np.searchsorted(last, rng.choice(int(last[-1]), rows, replace=False), "right"), 0)], 1
             while todo:
                 node, own, depth = todo.pop()
                 spread = np.flatnonzero(np.ptp(data[own], axis=0) > 0) if len(own) > 1 else []
@@ -169,13 +172,16 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.column) / max(float(_usual_depth(self.rows)), 1e-9))
 
 
-def threshold(scores: np.ndarray, good: np.ndarray, most_lost: float) -> float:
-    """The score above which rejecting gains most: bad rows caught less good rows lost, of which at most a share may go."""
-    if not good.any() or good.all():
+def threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, most_lost: float) -> float:
+    """The score above which rejecting gains most: bad rows caught less good rows lost, of which at most a share may go.
+
+    ``good`` and ``bad`` are the numbers of such rows with each score.
+    """
+    if not good.sum() or not bad.sum():
         return 1.0
-    cuts = np.unique(scores)
-    lost = np.array([(scores[good] > c).mean() for c in cuts])
-    caught = np.array([(scores[~good] > c).mean() for c in cuts])
+    cuts = np.unique(scores[good + bad > 0])
+    lost = np.array([good[scores > c].sum() for c in cuts]) / good.sum()
+    caught = np.array([bad[scores > c].sum() for c in cuts]) / bad.sum()
     gain = np.where(lost <= most_lost, caught - lost, -1.0)
     return float(cuts[int(np.argmax(gain))])
 
@@ -185,34 +191,48 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < 20) | (F.lit(100) * F.col("n_repeat_words") > F.lit(30) * F.col("n_words"))
 
 
+def count_ratios(counted: DataFrame) -> DataFrame:
+    """``(symbols, marks, upper, n, good, bad)``: how many rows have the same ratios, and how many of them each label.
+
+    ``counted`` has a nullable ``_label`` and the rule counts.  As ratios come
+    in coarse steps, the result has at most 150 rows.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
+            counts = np.stack([batch.column(1 + i).to_numpy() for i in range(len(STATISTICS))], 1)
+            steps, at = np.unique(ratios(counts), axis=0, return_inverse=True)
+            sums = [np.bincount(at.ravel(), marks, len(steps)).astype(np.int64) for marks in (np.ones(len(label)), label > 0, label <= 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*steps.T, *sums)],
+                                             names=["symbols", "marks", "upper", "n", "good", "bad"])
+
+    steps = ["symbols", "marks", "upper"]
+    return (
+        counted.select("_label", *STATISTICS)
+        .mapInArrow(tally, "symbols double, marks double, upper double, n long, good long, bad long")
+        .groupBy(*steps).agg(*(F.sum(c).alias(c) for c in ("n", "good", "bad"))).orderBy(*steps)
+    )
+
+
 def filter_by_rules(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                    label: str = "quality", sample_rows: int = 6000, trees: int = 100,
-                    most_lost: float = 0.01) -> DataFrame:
+                    label: str = "quality", trees: int = 100, most_lost: float = 0.01) -> DataFrame:
     """``key``, the rule counts, ``base_failed``, ``anomaly`` and ``kept``, one row for each row of ``documents``.
 
-    The forest is fitted on ``sample_rows`` documents, its threshold on as many
-    rows of ``labels`` (1 is good): it rejects at most the share ``most_lost``
-    of the good ones.  Without documents to fit on or labels of both kinds only
-    the two fixed rules reject.  A null or empty text fails them.
+    The forest's trees draw their rows from all documents that pass the fixed
+    rules.  Its threshold comes from all of these with a label (1 is good): it
+    rejects at most the share ``most_lost`` of the good ones.  Without documents
+    to fit on or labels of both kinds only the two fixed rules reject.  A null
+    or empty text fails them.
     """
-    plain = sample_ids(documents.select(key), sample_rows, key).withColumn("_label", F.lit(None).cast("int"))
-    known = sample_ids(labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_label")),
-                       sample_rows, key)
-    chosen = plain.unionByName(known).groupBy(key).agg(F.max("_label").alias("_label"))
-    rows = (
-        rule_statistics(join_sample(documents.select(key, text), chosen, key), [key, "_label"], text)
-        .dropDuplicates([key]).where(~base_failed()).orderBy(key).select("_label", *STATISTICS).toPandas()
-    )
+    counted = stored(rule_statistics(documents, [key], text), "statistics")
+    known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(F.col(label).cast("int")).alias("_label"))
+    found = count_ratios(counted.where(~base_failed()).join(known, key, "left")).toPandas()
     model = None
-    if len(rows) > 1:
-        data = ratios(rows[STATISTICS].to_numpy())
-        forest = IsolationForest.fit(data, trees)
-        judged = rows["_label"].notna().to_numpy()
-        good = rows["_label"].to_numpy(float, na_value=0)[judged] > 0
+    if found["n"].sum() > 1:
+        data = found[["symbols", "marks", "upper"]].to_numpy()
+        forest = IsolationForest.fit(data, found["n"].to_numpy(), trees)
         model = documents.sparkSession.sparkContext.broadcast(
-            (forest, threshold(forest.score(data[judged]), good, most_lost)))
-
-    counted = rule_statistics(documents, [key], text)
+            (forest, threshold(forest.score(data), found["good"].to_numpy(), found["bad"].to_numpy(), most_lost)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ from studgrid.llm.passages import find_passages, words_hit
 from studgrid.llm.private_data import replace_private_data
 from studgrid.llm.quality import OrdinalModel, classify_quality
 from studgrid.llm.repeated_passages import repeated_passages
-from studgrid.llm.rules import filter_by_rules
+from studgrid.llm.rules import STATISTICS, count_ratios, filter_by_rules
 from studgrid.llm.toxicity import score_toxicity
 from studgrid.llm.url_lists import judge_captures
 
@@ -271,6 +271,13 @@ def test_quality_and_rules_reject_junk_only(spark):
     assert all(r.accepted for r in classify_quality(docs, labels.limit(0)).collect())
 
 
+def test_rules_learn_from_every_document(spark):
+    """The forest and its threshold see each document and each label, however many there are."""
+    rows = spark.range(7000).select((F.col("id") % 3).cast("int").alias("_label"), *(F.lit(30).cast("long").alias(c) for c in STATISTICS))
+    rows = rows.withColumn("_label", F.when(F.col("_label") < 2, F.col("_label")))
+    assert [(r.n, r.good, r.bad) for r in count_ratios(rows).collect()] == [(7000, 2333, 2334)]
+
+
 def test_toxicity_is_learned_from_votes(spark):
     # "blurg" and "zonk" stand for insults that no list holds.
     rng = random.Random(5)
