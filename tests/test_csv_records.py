@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from studgrid.model import SPECS
 from studgrid.session import local_path, new_run_dir
 from studgrid.sources import csv_folder
-from studgrid.sources.csv_ingest import csv_records, ingest_csv, read_lines
+from studgrid.sources.csv_ingest import _ends_inside, csv_records, ingest_csv, read_lines
 from studgrid.sources.store import TableStore
 from studgrid.streaming.lines_stream import inventory_parts_stream_ingest
 
@@ -84,3 +85,15 @@ def test_each_record_is_parsed_once(spark):
     folder = _file(spark, "part_categories.csv", "id,name\n1,a\nx,b\n")
     for rows in ingest_csv(spark, folder, SPECS["part_categories"]):
         assert "from_csv" not in rows._jdf.queryExecution().toString() and rows.count() == 1
+
+
+def test_quote_state_of_many_lines_is_that_of_one_after_another():
+    """Lines may set the state, keep it or flip it, in any order."""
+    rng = np.random.default_rng(3)
+    for start in (0, 1):
+        outside, inside = rng.integers(0, 2, (2, 500))
+        state, expected = start, []
+        for o, i in zip(outside, inside, strict=True):
+            state = i if state else o
+            expected.append(state)
+        assert _ends_inside(outside, inside, start).tolist() == expected
