@@ -1,15 +1,14 @@
-"""Near-duplicate documents by MinHash with tensored banding.
+"""Near-duplicate documents: families by MinHash, links by comparing full sets.
 
 Two documents are linked if their sets of five-word runs overlap by 75 % or
-more.  Candidates share a key of one of many hash tables.  The keys are not
-hashed one by one: two small collections of MinHash groups are drawn, and each
-table's key combines one group of either, so 2 x 12 groups serve 144 tables.
-Candidates are confirmed on their full sets.
-
-At first a document meets few others of each bucket, which joins most groups.
-Documents of different groups that still share buckets then meet each other's
-hub: the member that shares most buckets, as an original does from which many
-copies were made.
+more.  Documents whose MinHash values agree in one of ``KEYS`` places meet in a
+bucket.  There their other MinHash values tell which may be linked, and chains
+of those make up a family.  Within a family the full sets are compared.
+
+Both steps look for what chains connect, not for every pair: a document is
+compared only with those that no chain has reached yet, so a family whose
+members are much alike takes few rounds over it.  Large buckets and families
+are cut into blocks, and each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -19,20 +18,18 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from studgrid.llm.pairs import bucket_pairs, compare_texts, only_likely, whole_groups
+from studgrid.llm.pairs import complete_groups, only_likely
 from studgrid.llm.store import stored, wider
 from studgrid.llm.words import TextBlock, mix, shingles, text_blocks
 from studgrid.operators.graph import connected_components
 
-GROUPS = 12
-ROWS = 2
-BLOCK = 256
-HUBS = 3
-_FUNCTIONS = 2 * GROUPS * ROWS
+KEYS = 16
+BUCKET_BLOCK = 2**14
+FAMILY_BLOCK = 2**19
+_FUNCTIONS = 48
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, _FUNCTIONS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -78,174 +75,157 @@ def sketch_documents(documents: DataFrame, key: str, text: str, size: int) -> Da
     return source.mapInArrow(work, schema)
 
 
-def table_keys(lows: np.ndarray) -> np.ndarray:
-    """The keys of all tables for each row of MinHash values."""
-    groups = lows.reshape(len(lows), 2 * GROUPS, ROWS).astype(np.uint64)
-    packed = mix(groups[:, :, 0] << np.uint64(32) | groups[:, :, 1], 4) + np.arange(2 * GROUPS, dtype=np.uint64)
-    left, right = mix(packed[:, :GROUPS], 5), mix(packed[:, GROUPS:], 6)
-    keys = mix(left[:, :, None] + right[:, None, :], 7).reshape(len(lows), -1)
-    keys[:, 0::2] &= ~np.uint64(1)
-    keys[:, 1::2] |= np.uint64(1)
-    return keys
-
-
-def bucket_keys(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Every row's key in each table."""
-    lows = np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), -1)
-    yield len(column), np.repeat(np.arange(len(column)), GROUPS * GROUPS), table_keys(lows).ravel()
-
-
 def _least_equal(percent: int) -> int:
-    """A pair at the threshold has fewer equal MinHash values than this at most once in 10,000 times."""
+    """A pair at the threshold has fewer equal MinHash values than this at most once in 100,000 times."""
     p, below = percent / 100, 0.0
     for k in range(_FUNCTIONS + 1):
         below += comb(_FUNCTIONS, k) * p**k * (1 - p) ** (_FUNCTIONS - k)
-        if below > 1e-4:
+        if below > 1e-5:
             return k
     return _FUNCTIONS
 
 
-def _likely(lows: np.ndarray, component: np.ndarray, block: np.ndarray, table: int, least: int) -> np.ndarray:
-    """Which of a bucket's members may link to another component; each pair counts in the first table it shares."""
-    apart = component[:, None] != component
-    if block.min() != block.max():
-        apart &= block[:, None] != block
-    one, other = np.nonzero(np.triu(apart))
-    out = np.zeros(len(lows), bool)
-    for low in range(0, len(one), 2**14):
-        a, b = one[low:low + 2**14], other[low:low + 2**14]
-        equal = lows[a] == lows[b]
-        groups = equal.reshape(len(a), 2, GROUPS, ROWS).all(3).argmax(2)
-        near = (equal.sum(1) >= least) & (groups[:, 0] * GROUPS + groups[:, 1] == table)
-        out[a[near]] = out[b[near]] = True
-    return out
-
-
-def _joining(value: np.ndarray, first: np.ndarray, component: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between the sets of different components, enough to join all that have one."""
-    number, label, out = np.unique(value, return_inverse=True)[1], component.copy(), []
-    counts, marks = np.diff(first), np.zeros(len(value), bool)
-    for i in range(len(counts) - 1):
-        if (label[i + 1:] == label[i]).all():
-            continue
-        own = number[first[i]:first[i + 1]]
+def chains(n: int, take: Callable[[np.ndarray], tuple], near: Callable[[int, tuple], np.ndarray]) -> list[tuple[int, int]]:
+    """Near pairs of ``n`` items, enough to connect all that chains of such pairs connect.
+
+    ``near`` tells which of the items that ``take`` prepared are near to one.
+    Items that are connected already leave the comparison.
+    """
+    found, held = [], np.arange(n)
+    apart, data = np.ones(n, bool), take(held)
+    for seed in range(n):
+        todo = [seed] if apart[seed] else []
+        apart[seed] = False
+        while todo:
+            one = todo.pop()
+            if 2 * apart.sum() <= len(held):
+                held = np.flatnonzero(apart)
+                data = take(held)
+            if not len(held):
+                return found
+            new = held[near(one, data) & apart[held]]
+            apart[new] = False
+            found += [(one, other) for other in new.tolist()]
+            todo += new.tolist()
+    return found
+
+
+def _near_sketches(lows: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Chains of rows with ``least`` equal values or more."""
+    return chains(len(lows), lambda rows: lows[rows].T.copy(),
+                  lambda one, held: (held == lows[one][:, None]).sum(0, dtype=np.uint8) >= least)
+
+
+def _near_sets(value: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Chains of sets that overlap by ``percent`` or more; none is empty."""
+    number, counts = np.unique(value, return_inverse=True)[1], np.diff(first)
+    marks = np.zeros(len(value), bool)
+
+    def take(rows: np.ndarray) -> tuple:
+        ends = np.cumsum(counts[rows])
+        at = np.arange(ends[-1] if len(rows) else 0) + np.repeat(first[rows] - ends + counts[rows], counts[rows])
+        return number[at], ends - counts[rows], counts[rows]
+
+    def near(one: int, held: tuple) -> np.ndarray:
+        own = number[first[one]:first[one + 1]]
         marks[own] = True
-        total = np.append(0, np.cumsum(marks[number[first[i + 1]:]]))
+        shared = np.add.reduceat(marks[held[0]], held[1], dtype=np.int64)
         marks[own] = False
-        shared = np.diff(total[first[i + 1:] - first[i + 1]])
-        for j in np.flatnonzero((shared > 0) & (100 * shared >= percent * (counts[i] + counts[i + 1:] - shared))) + i + 1:
-            if label[j] != label[i]:
-                out.append((i, int(j)))
-                label[label == label[j]] = label[i]
-    return out
+        return 100 * shared >= percent * (len(own) + held[2] - shared)
 
+    return chains(len(counts), take, near)
 
-def _merges(found: DataFrame, links: DataFrame) -> DataFrame:
-    """``(_old, _new)``: the components that more links join, and what each becomes part of."""
-    of = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"_{name}"))
-    edges = stored(links.join(of("member"), "member").join(of("leader"), "leader").select("_member", "_leader").distinct(), "edges")
-    nodes = edges.select(F.col("_member").alias("component")).union(edges.select("_leader"))
-    return connected_components(nodes, edges, "component", "_member", "_leader").toDF("_old", "_new")
 
+def _tiles(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """``rows`` with a ``tile`` for each two blocks of their group, or one for a group of a single block."""
+    block = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
+    others = F.when(F.col("_blocks") > 1, F.array_except(F.sequence(F.lit(0), F.col("_blocks") - 1), F.array("_block"))).otherwise(
+        F.array(F.lit(0)))
+    return (
+        rows.withColumn("_blocks", blocks.cast("int")).withColumn("_block", block).withColumn("_other", F.explode(others))
+        .withColumn("tile", F.xxhash64(group, F.least("_block", "_other"), F.greatest("_block", "_other")))
+    )
 
-def _renamed(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
-    """``rows`` with the components of ``column`` after the merges."""
-    return rows.join(merges, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
+def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    one, other = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found, strict=True) if found else ((), ())))
+    return pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], names=["one", "other"])
 
-def join_by_hubs(pairs: DataFrame, apart: DataFrame, found: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``found`` after documents have met the hubs of the components beside theirs.
 
-    ``pairs`` of documents ``(member, leader, shared)`` share buckets; those
-    ``apart`` lie in the components ``_member`` and ``_leader``.  In a round
-    each of them is compared with the ``HUBS`` hubs of that other component
-    with which it shares most buckets.  Rounds go on until one joins nothing,
-    so the work grows with the number of documents.
-    """
-    sides = F.inline(F.array(*(F.struct(F.col(i).alias("id"), F.col(f"_{i}").alias("own"), F.col(f"_{j}").alias("other"))
-                               for i, j in (("member", "leader"), ("leader", "member")))))
-    beside = stored(apart.select("shared", sides).groupBy("id", "own", "other").agg(F.sum("shared").alias("shared")), "beside")
-    # Pairs count for the later entry of a bucket only, so that those who lead by a small id don't seem to be hubs.
-    met = pairs.select(F.col("member").alias("id"), "shared").unionByName(
-        pairs.select(F.col("leader").alias("id"), F.lit(0).alias("shared")))
-    reach = stored(met.groupBy("id").agg(F.sum("shared").alias("reach")), "reach")
-    place = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("reach"), "id"))
-    while True:
-        hubs = found.join(reach, "id").withColumn("place", place).where(F.col("place") <= HUBS).select(
-            F.col("component").alias("other"), F.col("id").alias("leader"))
-        chosen = stored(beside.groupBy("id").agg(F.max_by("other", F.struct("shared", "other")).alias("other")), "chosen")
-        links = confirmed(stored(chosen.join(hubs, "other").select(F.col("id").alias("member"), "leader"), "hubs"))
-        if links.isEmpty():
-            return found
-        merges = _merges(found, links)
-        found = stored(_renamed(found, merges, "component"), "components")
-        left = beside.join(chosen, ["id", "other"], "left_anti")
-        beside = stored(
-            _renamed(_renamed(left, merges, "own"), merges, "other").where("own <> other")
-            .groupBy("id", "own", "other").agg(F.sum("shared").alias("shared")), "beside")
-
-
-def links_in_buckets(documents: DataFrame, members: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """``(member, leader)``: links that join components, among all documents that share a bucket.
-
-    ``members`` has ``id``, ``component`` and ``lows``.  A bucket is cut into
-    blocks, and each two blocks meet in a task of their own.  MinHash values
-    tell which documents may link; only their texts are compared.
-    """
+def likely_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``(one, other)``: chains of ids in ``sets`` that may overlap by ``percent``, judged by their MinHash values."""
     least = _least_equal(percent)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 2**12):
                 part = batch.slice(low, 2**12)
-                keys = next(bucket_keys(part.column(2)))[2]
-                ids, components = (np.repeat(part.column(i).to_numpy(zero_copy_only=False), GROUPS * GROUPS) for i in (0, 1))
-                tables = np.tile(np.arange(GROUPS * GROUPS, dtype=np.int32), part.num_rows)
+                lows = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint32).reshape(-1, _FUNCTIONS)
+                pairs = lows[:, :2 * KEYS].astype(np.uint64)
+                keys = mix(mix(pairs[:, 0::2] << np.uint64(32) | pairs[:, 1::2], 4) + np.arange(KEYS, dtype=np.uint64), 5)
+                short = pa.array([x.tobytes() for x in lows.astype(np.uint16)], pa.binary())
+                row = pa.array(np.repeat(np.arange(len(lows)), KEYS))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (keys.view(np.int64), tables, ids, components)], names=["key", "table", "id", "component"])
+                    [pa.array(keys.ravel().view(np.int64)), part.column(0).take(row), short.take(row)], names=["key", "id", "lows"])
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches):
-            table, block, component = (rows.column(i).to_numpy() for i in (1, 2, 4))
-            lows = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint32).reshape(len(rows), -1)
-            likely = _likely(lows, component, block, table[0], least)
-            if likely.any():
-                yield from rows.select([0, 3, 4]).filter(pa.array(likely)).to_batches()
-
+        for rows in complete_groups(batches):
+            tile, ids = (rows.column(i).to_numpy() for i in (0, 1))
+            new = np.append(True, tile[1:] != tile[:-1])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            inner = np.flatnonzero(~new)
+            some = np.union1d(inner, first[inner])
+            lows = np.frombuffer(b"".join(rows.column(2).take(pa.array(some)).to_pylist()), np.uint16).reshape(-1, _FUNCTIONS)
+            place = np.searchsorted(some, first[inner])
+            near = (lows[np.searchsorted(some, inner)] == lows[place]).sum(1) >= least
+            found = [(ids[inner[near]], ids[first[inner[near]]])]
+            # Groups of more than two, of which some aren't near to the first.
+            for low in np.unique(place[~near]):
+                high = np.searchsorted(first[some], first[some[low]], "right")
+                if high - low > 2:
+                    pairs = np.array(_near_sketches(lows[low:high], least), int).reshape(-1, 2) + low
+                    found.append((ids[some[pairs[:, 0]]], ids[some[pairs[:, 1]]]))
+            yield _links(found)
+
+    entries = sets.select("id", "lows").mapInArrow(keyed, "key long, id long, lows binary")
+    large = entries.groupBy("key").count().where(F.col("count") > BUCKET_BLOCK)
+    tiles = _tiles(entries.join(F.broadcast(large), "key", "left"), "key", F.coalesce(F.ceil(F.col("count") / BUCKET_BLOCK), F.lit(1)))
+    return tiles.select("tile", "id", "lows").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        sift, "one long, other long").distinct()
+
+
+def confirmed_links(documents: DataFrame, families: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """``(one, other)``: chains of links within each family, from the full sets of its documents.
+
+    ``families`` has ``id``, ``family`` and ``n_shingles``.
+    """
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches):
-            values, counts = [], []
-            for _, block in text_blocks(rows.column(3)):
+        for rows in complete_groups(batches):
+            values, counts = [np.zeros(0, np.uint64)], []
+            for _, block in text_blocks(rows.column(2)):
                 value, first = _sets(block, size)
                 values.append(value)
                 counts.append(np.diff(first))
-            first = np.append(0, np.cumsum(np.concatenate(counts)))
-            ids = rows.column(1).to_numpy()
-            found = _joining(np.concatenate(values), first, rows.column(2).to_numpy(), percent)
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(ids[list(c)]) for c in zip(*found, strict=True)], names=["member", "leader"])
-
-    entries = members.select("id", "component", "lows").mapInArrow(keyed, "key long, table int, id long, component long")
-    # Two members have met already.
-    mixed = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "n > 2 AND low <> high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tiles = (
-        entries.join(mixed, "key").withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "table", "block", "id", "component")
-        .join(members.select("id", "lows"), "id").select("tile", "table", "block", "id", "component", "lows")
-    )
-    likely = stored(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(
-        sift, "tile long, id long, component long"), "likely")
+            value, first = np.concatenate(values), np.append(0, np.cumsum(np.concatenate(counts)))
+            tile, ids = (rows.column(i).to_numpy() for i in (0, 1))
+            filled, found = np.flatnonzero(np.diff(first)), []
+            cuts = np.flatnonzero(np.append(True, tile[filled][1:] != tile[filled][:-1]))
+            for own in np.split(filled, cuts[1:]) if len(filled) else ():
+                low, high = first[own[0]], first[own[-1] + 1]
+                pairs = np.array(_near_sets(value[low:high], np.append(first[own], high) - low, percent), int).reshape(-1, 2)
+                found.append((ids[own[pairs[:, 0]]], ids[own[pairs[:, 1]]]))
+            yield _links(found)
+
+    sizes = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("_n"))
+    tiles = _tiles(families.join(sizes, "family"), "family", F.col("_n")).select("id", "tile")
     named = documents.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
-    texts = only_likely(named, likely.select(F.col("id").alias("_id")).distinct()).join(likely, F.col("_id") == F.col("id"))
-    return stored(texts.select("tile", "id", "component", "_text").repartition("tile").sortWithinPartitions("tile").mapInArrow(
-        confirm, "member long, leader long"), "joining")
+    texts = only_likely(named, families.select(F.col("id").alias("_id"))).join(tiles, F.col("_id") == F.col("id"))
+    return texts.select("tile", "id", "_text").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        confirm, "one long, other long").distinct()
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
-                    percent: int = 75, exhaustive: bool = False) -> DataFrame:
+                    percent: int = 75, exhaustive: bool = True) -> DataFrame:
     """``(key, n_shingles, component_id, kept)``: the group of near copies each document belongs to.
 
     Words lie between white space; A-Z count as a-z.  A text with fewer than
@@ -255,52 +235,24 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     rows that repeat an id are one document, and rows without an id are kept
     and have no group.
 
-    Equal sets are grouped first, so copies cost one comparison.  A pair at
-    the threshold shares none of the tables once in 10,000 times; more similar
-    pairs are missed less often still.
-
-    In a large group not all pairs are compared, so a document whose links all
-    lead to few others of it can stay apart.  ``exhaustive`` compares all pairs
-    in buckets that are still open; that work grows with the square of a group.
+    Equal sets are grouped first, so copies cost one comparison.  A link at
+    the threshold is missed about once in 100,000 times; more similar pairs
+    are missed less often still.  Groups of any size are searched whole;
+    ``exhaustive`` is accepted for callers that ask for that, and changes nothing.
     """
     sketches = stored(sketch_documents(documents, key, text, size), "sketches")
     groups = stored(
         sketches.where(F.col("digest").isNotNull() & F.col("id").isNotNull())
-        .groupBy("digest").agg(F.min("id").alias("id"), F.first("lows").alias("lows")), "sets")
-    pairs = stored(bucket_pairs(groups.select("id", "lows"), bucket_keys), "candidates")
-
-    def describe(block: TextBlock) -> list[np.ndarray]:
-        value, first = _sets(block, size)
-        return np.split(value, first[1:-1])
-
-    def compare(a: np.ndarray, b: np.ndarray) -> list[tuple]:
-        shared = np.isin(a, b, assume_unique=True).sum() if len(a) and len(b) else 0
-        return [()] if shared and 100 * shared >= percent * (len(a) + len(b) - shared) else []
-
-    def confirmed(chosen: DataFrame) -> DataFrame:
-        return stored(compare_texts(documents, chosen, describe, compare, StructType([]), key, text), "links")
-
-    likeliest = stored(pairs.groupBy("member").agg(
-        F.max_by("leader", F.struct("shared", -F.col("leader"))).alias("leader")), "likeliest")
-    found = connected_components(groups.select("id"), confirmed(likeliest), "id", "member", "leader")
-    of = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"_{name}"))
-    apart = stored(
-        pairs.join(of("member"), "member").join(of("leader"), "leader").where("_member <> _leader")
-        .join(likeliest.withColumn("_tried", F.lit(True)), ["member", "leader"], "left"), "apart")
-    more = confirmed(apart.where("_tried IS NULL").select("member", "leader"))
-    if not more.isEmpty():
-        merges = _merges(found, more)
-        found = stored(_renamed(found, merges, "component"), "components")
-        apart = stored(_renamed(_renamed(apart, merges, "_member"), merges, "_leader").where("_member <> _leader"), "across")
-    # The pairs of a bucket connect all its members, so each component in a bucket with others has a pair across.
-    if exhaustive:
-        open_ = apart.select(F.explode(F.array("_member", "_leader")).alias("component")).distinct()
-        members = stored(groups.join(found, "id").join(open_, "component").select("id", "component", "lows"), "open")
-        joining = links_in_buckets(documents, members, key, text, size, percent)
-        found = found if joining.isEmpty() else _renamed(found, _merges(found, joining), "component")
-    else:
-        found = join_by_hubs(pairs, apart, found, confirmed)
-    named = groups.join(found, "id").select("digest", "component")
+        .groupBy("digest").agg(F.min(F.col("id").cast("long")).alias("id"), F.first("lows").alias("lows"),
+                               F.max("n_shingles").alias("n_shingles")), "sets")
+    likely = stored(likely_links(groups, percent), "likely")
+    ends = likely.select(F.explode(F.array("one", "other")).alias("id")).distinct()
+    families = stored(
+        connected_components(ends, likely, "id", "one", "other").withColumnRenamed("component", "family")
+        .join(groups.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"), "families")
+    links = stored(confirmed_links(documents, families, key, text, size, percent), "links")
+    found = connected_components(ends, links, "id", "one", "other")
+    named = groups.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return (
         sketches.select("id", "n_shingles", "digest").join(named, "digest", "left")
         .groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("component").alias("component"))

@@ -110,6 +110,23 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def complete_groups(batches: Iterator[pa.RecordBatch], least: int = 2**14) -> Iterator[pa.Table]:
+    """Tables of many rows that never part equal values of the first column, by which the rows are sorted."""
+    held, n = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        n += batch.num_rows
+        values = batch.column(0).to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(values, values[-1]))
+        if n >= least and (cut or held[:-1] and held[-2].column(0)[-1].as_py() != values[0]):
+            yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]).combine_chunks()
+            held, n = [batch.slice(cut)], batch.num_rows - cut
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def only_likely(documents: DataFrame, ids: DataFrame, most_cells: int = 2**19) -> DataFrame:
     """Documents whose ``_id`` is in ``ids``, and a few others: what a join by id needs, without shuffling the rest.
 

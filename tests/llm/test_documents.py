@@ -82,14 +82,12 @@ def changed(words, seed, share):
 
 
 def test_copies_near_the_original_only_stay_in_its_group(spark):
-    """All of them do in the exhaustive search; without it, those that are linked to few copies only may stay apart."""
+    """Also those that are linked to few other copies only."""
     base = prose(3, 300).split()
     texts = [" ".join(changed(base, c, 0.026 if c else 0)) for c in range(1000)]
     docs, true = frame(spark, texts).repartition(8), dict(enumerate(all_pairs_groups(texts)))
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, exhaustive=True).collect()} == true
-    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
-    apart = [i for i in true if found[i] != true[i]]
-    assert len(apart) <= 0.01 * list(true.values()).count(0) and all(found[i] == i for i in apart)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == true
 
 
 @pytest.mark.parametrize("exhaustive, least", [(False, 0.98), (True, 0.999)])
