@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from studgrid.llm import near_duplicates as near_copies
 from studgrid.llm.language_model import score_texts
 from studgrid.llm.mixture import Mixture
 from studgrid.llm.near_duplicates import near_duplicates
@@ -90,6 +91,16 @@ def test_copies_near_the_original_only_stay_in_its_group(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == true
 
 
+def test_blocks_of_large_groups_meet(spark, monkeypatch):
+    """Buckets and families of several blocks give the same groups."""
+    monkeypatch.setattr(near_copies, "BUCKET_BLOCK", 16)
+    monkeypatch.setattr(near_copies, "FAMILY_BLOCK", 3000)
+    base = prose(4, 200).split()
+    texts = [" ".join(changed(base, c, 0.026 if c else 0)) for c in range(120)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert found == dict(enumerate(all_pairs_groups(texts)))
+
+
 @pytest.mark.parametrize("exhaustive, least", [(False, 0.98), (True, 0.999)])
 def test_groups_without_an_original_lose_few_links(spark, exhaustive, least):
     """Chains and trees of edits: each text changes an earlier one, so most members of a group are unlike."""
