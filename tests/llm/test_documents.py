@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from studgrid.llm import near_duplicates as near_copies
 from studgrid.llm.language_model import score_texts
 from studgrid.llm.mixture import Mixture
@@ -101,6 +102,14 @@ def test_blocks_of_large_groups_meet(spark, monkeypatch):
     assert found == dict(enumerate(all_pairs_groups(texts)))
 
 
+def test_pipeline_keeps_one_of_each_group(spark):
+    """Copies that are close to few others of their group go as well."""
+    base = prose(5, 300).split()
+    texts = [" ".join(changed(base, c, 0.026 if c else 0)) for c in range(400)]
+    kept = keep_one_of_each_group(spark, frame(spark, texts).repartition(8), "").collect()
+    assert {r.doc_id for r in kept} == set(all_pairs_groups(texts))
+
+
 @pytest.mark.parametrize("exhaustive, least", [(False, 0.98), (True, 0.999)])
 def test_groups_without_an_original_lose_few_links(spark, exhaustive, least):
     """Chains and trees of edits: each text changes an earlier one, so most members of a group are unlike."""
