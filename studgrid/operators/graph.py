@@ -45,7 +45,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
     Rounds alternate neighbour-minimum propagation with one pointer jump
     (a node adopts its label's label), which shortens long chains; the loop
-    stops when no label changes.  Returns ``(node, component)``.
+    stops when no label changes.  Nodes without edges take no part in the
+    rounds.  Returns ``(node, component)``.
     """
     und = _ckpt(
         edges.select(F.col(a).alias("_u"), F.col(b).alias("_v"))
@@ -53,20 +54,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         .where(F.col("_u").isNotNull() & F.col("_v").isNotNull() & (F.col("_u") != F.col("_v")))
         .distinct()
     )
-    labels = _ckpt(nodes.select(F.col(node).alias("_n")).distinct().withColumn("_l", F.col("_n")))
+    ends = und.select(F.col("_u").alias("_n")).distinct().withColumn("_linked", F.lit(True))
+    every = _ckpt(nodes.select(F.col(node).alias("_n")).distinct().join(ends, "_n", "left"))
+    labels = every.where("_linked").select("_n", F.col("_n").alias("_l"))
     while True:
         msgs = und.join(labels.withColumnRenamed("_n", "_u"), "_u").select(F.col("_v").alias("_n"), "_l")
-        cand = labels.unionByName(msgs).groupBy("_n").agg(F.min("_l").alias("_c"))
-        jumped = (
+        # A node's own label comes along, so that changes show without another join.
+        own = labels.withColumn("_old", F.col("_l"))
+        cand = own.unionByName(msgs, allowMissingColumns=True).groupBy("_n").agg(F.min("_l").alias("_c"), F.max("_old").alias("_old"))
+        new = _ckpt(
             cand.join(cand.select(F.col("_n").alias("_c"), F.col("_c").alias("_cc")), "_c", "left")
-            .select("_n", F.least(F.col("_c"), F.coalesce(F.col("_cc"), F.col("_c"))).alias("_l"))
+            .select("_n", F.least(F.col("_c"), F.coalesce(F.col("_cc"), F.col("_c"))).alias("_l"), "_old")
         )
-        new = _ckpt(jumped)
-        changed = new.join(labels.withColumnRenamed("_l", "_old"), "_n").where(F.col("_l") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
+        labels = new.drop("_old")
+        if new.where("_l <> _old").isEmpty():
             break
-    return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
+    alone = every.where("_linked IS NULL").select("_n", F.col("_n").alias("_l"))
+    return labels.unionByName(alone).select(F.col("_n").alias(node), F.col("_l").alias("component"))
 
 
 def walk_to_root(tree: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 import duckdb
 
 from studgrid import runs
+from studgrid.operators import graph
 from studgrid.plans import hierarchy
 from tests.conftest import data_dir
 
@@ -184,3 +185,18 @@ def test_nested_explosion_small(spark):
     assert got["L-1"] == (0, None, None) and got["M-1"] == (0, None, None)
     assert got["N-1"] == (4, None, None)
     assert "D-1" not in got
+
+
+def test_nodes_without_edges_take_no_part_in_the_rounds(spark, monkeypatch):
+    sizes, keep = [], graph._ckpt
+
+    def counted(rows):
+        out = keep(rows)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "_ckpt", counted)
+    edges = spark.createDataFrame([(3, 2), (4, 3), (5, 5), (6, None)], "a int, b int")
+    found = graph.connected_components(spark.range(50).selectExpr("cast(id AS int) AS node"), edges).collect()
+    assert {r.node: r.component for r in found} == {i: 2 if i in (3, 4) else i for i in range(50)}
+    assert len(found) == 50 and max(sizes[2:]) == 3
