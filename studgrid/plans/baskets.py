@@ -3,7 +3,8 @@
 Pair counting follows the A-priori rule: a pair can only be frequent when
 both parts are, and at most ``lines / min_support`` parts can be frequent,
 so the item filter has a size bound that does not grow with the number of
-baskets and pairs are only formed between frequent parts.
+baskets and pairs are only formed between frequent parts.  Baskets that hold
+the same frequent parts are counted, and given recommendations, as one.
 
 Similar inventories are found by prefix filtering, which is exact for a
 Jaccard threshold: items are ordered rarest first, and two sets with
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studgrid.operators.numbering import number_rows
-from studgrid.operators.sizing import cut_lineage, without_matches
+from studgrid.operators.sizing import cut_lineage
 
 
 def baskets(inventory_parts: DataFrame) -> DataFrame:
@@ -36,24 +37,27 @@ def default_min_support(n_baskets: int, share: float = 0.01) -> int:
     return max(1, math.ceil(Decimal(str(share)) * n_baskets))
 
 
-def frequent_part_pairs(inventory_parts: DataFrame, min_support: int | None = None) -> DataFrame:
-    """Part pairs held by at least ``min_support`` baskets, with confidence both ways."""
-    b = cut_lineage(baskets(inventory_parts))
-    n_baskets = b.select("inventory_id").distinct().count()
-    support = min_support if min_support is not None else default_min_support(n_baskets)
-    items = b.groupBy("part_num").agg(F.count("*").alias("n")).where(F.col("n") >= support)
-    fb = b.join(items.select("part_num"), "part_num", "left_semi")
-    left = fb.select("inventory_id", F.col("part_num").alias("part_a"))
-    right = fb.select("inventory_id", F.col("part_num").alias("part_b"))
+def _common_contents(inventory_parts: DataFrame, min_support: int | None) -> tuple[DataFrame, int]:
+    """``(inventory_id, held)``: each basket's parts in order, without those on too few lines to be frequent; and the support."""
+    lines = inventory_parts.where(F.col("inventory_id").isNotNull() & F.col("part_num").isNotNull())
+    support = min_support if min_support is not None else default_min_support(lines.select("inventory_id").distinct().count())
+    # A part is on at least as many lines as in baskets.
+    common = lines.groupBy("part_num").agg(F.count("*").alias("n")).where(F.col("n") >= support)
+    held = baskets(lines.join(common, "part_num", "left_semi"))
+    return cut_lineage(held.groupBy("inventory_id").agg(F.array_sort(F.collect_list("part_num")).alias("held"))), support
+
+
+def _frequent_pairs(contents: DataFrame, support: int) -> DataFrame:
+    """Pairs in at least ``support`` of the baskets whose different ``held`` parts occur ``n`` times each."""
+    items = contents.select("n", "held", F.posexplode("held").alias("_at", "part_a"))
     pairs = (
-        left.join(right, "inventory_id")
-        .where(F.col("part_a") < F.col("part_b"))
+        items.select("n", "part_a", F.explode(F.slice("held", F.col("_at") + 2, F.size("held"))).alias("part_b"))
         .groupBy("part_a", "part_b")
-        .agg(F.count("*").alias("support"))
+        .agg(F.sum("n").alias("support"))
         .where(F.col("support") >= support)
     )
-    na = items.select(F.col("part_num").alias("part_a"), F.col("n").alias("_na"))
-    nb = items.select(F.col("part_num").alias("part_b"), F.col("n").alias("_nb"))
+    counts = items.groupBy("part_a").agg(F.sum("n").alias("_na"))
+    na, nb = counts, counts.toDF("part_b", "_nb")
     return pairs.join(na, "part_a").join(nb, "part_b").select(
         "part_a",
         "part_b",
@@ -63,6 +67,16 @@ def frequent_part_pairs(inventory_parts: DataFrame, min_support: int | None = No
     )
 
 
+def _different(contents: DataFrame) -> DataFrame:
+    return cut_lineage(contents.groupBy("held").agg(F.count("*").alias("n")))
+
+
+def frequent_part_pairs(inventory_parts: DataFrame, min_support: int | None = None) -> DataFrame:
+    """Part pairs held by at least ``min_support`` baskets, with confidence both ways."""
+    contents, support = _common_contents(inventory_parts, min_support)
+    return _frequent_pairs(_different(contents), support)
+
+
 def part_recommendations(
     inventory_parts: DataFrame, parts: DataFrame, k: int = 5, min_support: int | None = None
 ) -> DataFrame:
@@ -72,23 +86,24 @@ def part_recommendations(
     holding a is recommended b with the rule's confidence, the best rule per
     (inventory, part) counting.  Only catalog parts are recommended.
     """
-    pairs = frequent_part_pairs(inventory_parts, min_support)
+    contents, support = _common_contents(inventory_parts, min_support)
+    different = _different(contents)
+    pairs = cut_lineage(_frequent_pairs(different, support))
     rules = pairs.select(F.col("part_a").alias("_from"), F.col("part_b").alias("part_num"), F.col("confidence_ab").alias("score")).unionByName(
         pairs.select(F.col("part_b").alias("_from"), F.col("part_a").alias("part_num"), F.col("confidence_ba").alias("score"))
     )
     rules = rules.join(parts.select("part_num"), "part_num", "left_semi")
-    held = baskets(inventory_parts)
+    # All parts of rules are frequent, so ``held`` tells whether a basket has them.
     scored = (
-        held.withColumnRenamed("part_num", "_from")
+        different.select("held", F.explode("held").alias("_from"))
         .join(rules, "_from")
-        .groupBy("inventory_id", "part_num")
+        .where(~F.array_contains("held", F.col("part_num")))
+        .groupBy("held", "part_num")
         .agg(F.max("score").alias("score"))
     )
-    cand = without_matches(scored, held, ["inventory_id", "part_num"])
-    w = Window.partitionBy("inventory_id").orderBy(F.desc("score"), F.asc("part_num"))
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "inventory_id", "part_num", "score", F.col("rank").cast("int")
-    )
+    w = Window.partitionBy("held").orderBy(F.desc("score"), F.asc("part_num"))
+    best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return contents.join(best, "held").select("inventory_id", "part_num", "score", F.col("rank").cast("int"))
 
 
 # Fixed fractions at which each set's item ranks are sketched; the prefix

@@ -56,3 +56,18 @@ def test_recommendations_follow_co_occurrence(spark):
     assert 0 < by_inv[21][0].score <= 1
     assert all(r.part_num not in ("a", "b") for i in range(1, 21) for r in by_inv.get(i, []))
     assert 22 not in by_inv
+
+
+def test_baskets_of_the_same_frequent_parts_are_compared_as_one(spark):
+    # Made-up baskets: 300 in three contents of frequent parts, each with a rare part of its own.
+    contents = [("a", "b", "c"), ("a", "b"), ("b", "d")]
+    rows = [(i, p) for i in range(300) for p in (*contents[i % 3], f"rare{i}")]
+    lines = spark.createDataFrame(rows + rows[:50], "inventory_id long, part_num string")
+    held, support = baskets._common_contents(lines, 50)
+    assert support == 50 and {tuple(r.held): r.n for r in baskets._different(held).collect()} == {c: 100 for c in contents}
+    pairs = {(r.part_a, r.part_b): r.support for r in baskets.frequent_part_pairs(lines, 50).collect()}
+    assert pairs == {("a", "b"): 200, ("a", "c"): 100, ("b", "c"): 100, ("b", "d"): 100}
+    found = baskets.part_recommendations(lines, spark.createDataFrame([(p,) for p in "abcd"], "part_num string"), 2, 50).collect()
+    best = {0: [("d", 1 / 3)], 1: [("c", 1 / 2), ("d", 1 / 3)], 2: [("a", 2 / 3), ("c", 1 / 3)]}
+    assert {(r.inventory_id, r.rank): (r.part_num, r.score) for r in found} == {
+        (i, rank): rule for i in range(300) for rank, rule in enumerate(best[i % 3], 1)}
