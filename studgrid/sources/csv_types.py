@@ -15,12 +15,26 @@ from studgrid.sources.files import table_files
 # Plain decimals without leading zeros; a double holds 15 digits exactly.
 _DECIMAL = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
 _DIGITS = 15
-# In the order in which they are tried.
-FITS = {
-    "boolean": lambda c: F.lower(c).isin("true", "false"),
-    "bigint": lambda c: F.coalesce(c.try_cast("bigint").cast("string") == c, F.lit(False)),
-    "double": lambda c: c.rlike(_DECIMAL) & (F.length(F.regexp_replace(c, "[^0-9]", "")) <= _DIGITS),
-}
+_WHOLE = r"\A-?[0-9]+\z"
+# In the order in which they are tried, each with its bit in ``_fitting``.
+KINDS = {"boolean": 1, "bigint": 2, "double": 4}
+_LONGEST = len(str(-2**63))
+
+
+def _fitting(c: Column) -> Column:
+    """The bits of all types that fit a value.
+
+    Casts are tried on digits only, since one that fails costs far more than the patterns.
+    """
+    whole = c.rlike(_WHOLE) & F.coalesce(c.try_cast("bigint").cast("string") == c, F.lit(False))
+    digits = F.length(F.translate(c, "-.", ""))
+    return (
+        F.when(F.length(c) > _LONGEST, 0)
+        .when(whole, F.when(digits <= _DIGITS, KINDS["bigint"] + KINDS["double"]).otherwise(KINDS["bigint"]))
+        .when(F.lower(c).isin("true", "false"), KINDS["boolean"])
+        .when(c.rlike(_DECIMAL) & (digits <= _DIGITS), KINDS["double"])
+        .otherwise(0)
+    )
 
 
 def _column(name: str) -> Column:
@@ -41,11 +55,11 @@ def infer_types(rows: DataFrame) -> list[tuple[str, str, int, int]]:
     measures = [F.count("*").alias("n")]
     for i, name in enumerate(names):
         measures.append(F.count(_column(name)).alias(f"n{i}"))
-        measures += [F.every(F.when(_column(name).isNotNull(), fits(_column(name)))).alias(f"{kind}{i}") for kind, fits in FITS.items()]
+        measures.append(F.bit_and(F.when(_column(name).isNotNull(), _fitting(_column(name)))).alias(f"fit{i}"))
     found = rows.agg(*measures).first()
-    # Without values nothing fits, as the test over no values is null.
-    return [(name, next((kind for kind in FITS if found[f"{kind}{i}"]), "string"), found[f"n{i}"], found["n"] - found[f"n{i}"])
-            for i, name in enumerate(names)]
+    # Without values nothing fits, as the bits over no values are null.
+    return [(name, next((kind for kind, bit in KINDS.items() if (found[f"fit{i}"] or 0) & bit), "string"), found[f"n{i}"],
+             found["n"] - found[f"n{i}"]) for i, name in enumerate(names)]
 
 
 def _printed(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Types found in CSV folders, on values made up for these tests."""
 
+from pyspark.sql import functions as F
+
 from studgrid.session import new_run_dir
 from studgrid.sources.csv_folder import csv_rewrite
-from studgrid.sources.csv_types import infer_csv_folder
+from studgrid.sources.csv_types import KINDS, _fitting, infer_csv_folder
 
 COLUMNS = {
     "flag": (["true", "FALSE", None], "boolean"),
@@ -42,3 +44,11 @@ def test_types_defaults_and_the_way_back(spark):
     assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
     assert {r.text for r in one.collect()} == set(COLUMNS["text"][0])
     assert {r.tiny for r in one.collect()} == {1e-14, 100.0, None}
+
+
+def test_each_value_names_all_types_that_fit_it(spark):
+    fits = {"TRUE": {"boolean"}, "12": {"bigint", "double"}, "-0": {"double"}, "1234567890123456": {"bigint"}, "0.5": {"double"},
+            "-9223372036854775808": {"bigint"}, "9223372036854775808": set(), "007": set(), "1e3": set(), "": set(), "3001a": set(),
+            "a longer text than any number": set()}
+    rows = spark.createDataFrame([(v,) for v in fits], "v string").select("v", _fitting(F.col("v")).alias("bits")).collect()
+    assert {r.v: {kind for kind, bit in KINDS.items() if r.bits & bit} for r in rows} == fits
