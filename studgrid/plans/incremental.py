@@ -36,10 +36,13 @@ def _stored_name(table: str) -> str:
 def store_fact(tables: dict[str, DataFrame], database: str) -> DataFrame:
     """Build the fact from whole tables, with what later refreshes need."""
     spark = tables["parts"].sparkSession
-    publish({"fact_parts": fact_parts(*(tables[name] for name in USED))}, database)
+    counted = {name: cut_lineage(rows) for name, rows in _counted(tables).items()}
+    # The counted lines hold the same sums in fewer rows than the lines.
+    lines = counted["inventory_parts"].select("part_num", (F.col("quantity") * F.col("n")).alias("quantity"))
+    publish({"fact_parts": fact_parts(*((tables | {"inventory_parts": lines})[name] for name in USED))}, database)
     fact = spark.table(f"`{database}`.fact_parts")
     last = fact.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id"))
-    publish({_stored_name(name): rows for name, rows in _counted(tables).items()} | {"fact_parts_last_id": last}, database)
+    publish({_stored_name(name): rows for name, rows in counted.items()} | {"fact_parts_last_id": last}, database)
     return fact
 
 

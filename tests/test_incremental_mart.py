@@ -44,6 +44,19 @@ def test_refreshed_fact_equals_a_rebuild_and_keeps_ids(spark):
             assert r.id == before[pair] if pair in before else r.id not in given
 
 
+def test_storing_the_fact_reads_the_lines_once(spark):
+    tables, read = extracts(spark, 3), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = tables["inventory_parts"]
+    store_fact(tables | {"inventory_parts": lines.mapInArrow(counted, lines.schema)}, f"once_{uuid.uuid4().hex[:8]}")
+    assert read.value == lines.count()
+
+
 def test_versions_valid_in_a_year_are_its_extract(spark):
     names = {2000: {1: "a", 2: None, 3: "c"}, 2005: {1: "a", 2: None}, 2010: {1: "b", 2: "x", 3: "c"}, 2011: {}}
     frames = {y: spark.createDataFrame([("color", i, n) for i, n in held.items()], "dimension string, id long, name string")
