@@ -97,3 +97,9 @@ def test_quote_state_of_many_lines_is_that_of_one_after_another():
             state = i if state else o
             expected.append(state)
         assert _ends_inside(outside, inside, start).tolist() == expected
+
+
+def test_only_the_line_break_leaves_a_record(spark):
+    text = 'a\r\nb\r\r\n"c\r\nd"\r\n\r\ne'
+    records = csv_records(read_lines(spark.read, _file(spark, "returns.csv", text))).collect()
+    assert {r.line_no: r.text for r in records} == {1: "a", 2: "b\r", 3: '"c\r\nd"', 5: "", 6: "e"}
